@@ -47,6 +47,12 @@ RESULT_COLUMNS: tuple[str, ...] = (
     "fail_reason",
     "date_of_run",
 )
+DELIVERY_COLUMNS: tuple[str, ...] = (
+    "delivery_id",
+    "delivered_at",
+    "source_file",
+    *RESULT_COLUMNS,
+)
 MEASURE_COLUMNS: tuple[str, ...] = ("detection_value", "sample_quality", "sample_quality_minimum_threshold")
 
 # Table names of the exports inside a data folder.
@@ -112,14 +118,14 @@ def extract_sample_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
-_TOKEN_LIST_SQL = (
+TOKEN_LIST_SQL = (
     "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',"
     " '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
 )
 
 
 def _null_token_sql(column: str) -> str:
-    return f"CASE WHEN {column} IN {_TOKEN_LIST_SQL} THEN NULL ELSE {column} END AS {column}"
+    return f"CASE WHEN {column} IN {TOKEN_LIST_SQL} THEN NULL ELSE {column} END AS {column}"
 
 
 def _text_select_sql(columns: tuple[str, ...], ids: tuple[str, ...]) -> str:
