@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assayflow.functions.parsing import UNKNOWN_STATUS, parse_run_date, run_month, strip_space
 from assayflow.plans.extract import COHORT_KEY
-from assayflow.plans.merge import MERGED_CTE_SQL, merged_table, parse_run_date_sql
+from assayflow.plans.merge import MERGED_COLUMNS, MERGED_CTE_SQL, merged_table, parse_run_date_sql
 
 # Grouping keys of the cohort summary, in output and sort order.
 SUMMARY_KEYS: tuple[str, ...] = (
@@ -532,3 +532,10 @@ SUBJECT_DISCORDANT_RESULTS_SQL = MERGED_CTE_SQL + (
     " count(*) FILTER (WHERE cancer_detected = 'No')::BIGINT AS no_samples FROM merged GROUP BY subject_id"
     " HAVING count(*) FILTER (WHERE cancer_detected = 'Yes') > 0 AND count(*) FILTER (WHERE cancer_detected = 'No') > 0"
 )
+MISSING_PROFILE_BY_COHORT_SQL = MERGED_CTE_SQL + (
+    f", c AS (SELECT {_KEY}, count(*)::BIGINT AS samples, "
+    + ", ".join(f"(count(*) FILTER (WHERE {c} IS NULL))::BIGINT AS m_{c}" for c in MERGED_COLUMNS)
+    + f" FROM merged GROUP BY {_KEY}) SELECT * FROM ("
+    + " UNION ALL ".join(f"SELECT {_KEY}, '{c}' AS \"column\", m_{c} AS missing, samples FROM c" for c in MERGED_COLUMNS)
+    + ") WHERE missing > 0"
+)

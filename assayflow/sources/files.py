@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from assayflow.functions.missing import null_tokens
+from assayflow.sources.paths import exists
 
 # Options shared by reader and writer so that a written CSV reads back unchanged: quotes
 # are doubled inside quoted fields, no white space is trimmed, nulls become empty fields.
@@ -41,15 +42,8 @@ _CSV_WRITE_OPTIONS = {
 }
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def _require_path(spark: SparkSession, path: str) -> None:
-    if not _path_exists(spark, path):
+    if not exists(spark, path):
         raise FileNotFoundError(f"input {path} not found")
 
 
