@@ -109,7 +109,10 @@ def fit_forest(df: DataFrame, key: str, features: Sequence[str], params: ForestP
     The node table is small (bounded by trees x nodes per tree) and is collected to be
     broadcast for scoring.
     """
-    feats = _feature_frame(df, key, features)
+    return _fit_features(_feature_frame(df, key, features), features, params)
+
+
+def _fit_features(feats: DataFrame, features: Sequence[str], params: ForestParams) -> tuple[pd.DataFrame, int]:
     n = feats.count()
     m = min(params.sample_size, n)
     if m < 2:
@@ -189,15 +192,17 @@ def path_lengths(x: np.ndarray, arrays: dict[str, np.ndarray]) -> np.ndarray:
 def score_rows(df: DataFrame, key: str, features: Sequence[str], node_table: pd.DataFrame, m: int,
                params: ForestParams = ForestParams()) -> DataFrame:
     """(key, score) for every row, scored in Arrow batches against the broadcast forest."""
-    feats = _feature_frame(df, key, features)
-    key_type = df.schema[key].dataType.simpleString()
+    return _score_features(_feature_frame(df, key, features), key, df.schema[key].dataType.simpleString(),
+                           len(features), node_table, m, params)
+
+
+def _score_features(feats: DataFrame, key: str, key_type: str, n_features: int, node_table: pd.DataFrame, m: int,
+                    params: ForestParams) -> DataFrame:
     schema = f"{key} {key_type}, score double"
     if m < 2:
         return feats.select(F.col("_key").alias(key), F.lit(1.0).alias("score"))
-    spark = df.sparkSession
-    forest = spark.sparkContext.broadcast(_forest_arrays(node_table, params.n_trees))
+    forest = feats.sparkSession.sparkContext.broadcast(_forest_arrays(node_table, params.n_trees))
     norm = float(average_path_length(np.array([m], dtype=float))[0])
-    n_features = len(features)
 
     def score(batches):
         arrays = forest.value
@@ -231,8 +236,12 @@ def fit_and_score(df: DataFrame, key: str, features: Sequence[str] | None = None
     features = tuple(features) if features is not None else tuple(numeric_features(df, key))
     if not features:
         raise ValueError("isolation forest needs at least one numeric column")
-    node_table, m = fit_forest(df, key, features, params)
-    scored = score_rows(df, key, features, node_table, m, params).checkpoint(eager=True)
+    # The narrow feature table is written once, so the row count, the sampling pool and the
+    # scoring pass all read it instead of recomputing the input.
+    feats = _feature_frame(df, key, features).checkpoint(eager=True)
+    node_table, m = _fit_features(feats, features, params)
+    scored = _score_features(feats, key, df.schema[key].dataType.simpleString(), len(features), node_table, m,
+                             params).checkpoint(eager=True)
     cut = None
     if m >= 2:
         cut = scored.agg(F.percentile_approx("score", 1.0 - params.contamination, params.quantile_accuracy)).scalar()

@@ -17,7 +17,6 @@ from pyspark.sql.types import LongType, StringType
 
 from assayflow.functions.parsing import VALID_STATUSES, parse_decimal, repair_status
 from assayflow.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
     KeyViolationError,
     join_many_to_one,
     join_one_to_one,
@@ -127,8 +126,30 @@ def gate_keys(ex: Extracted) -> None:
         raise KeyViolationError(f"repeated keys on a unique join side: {listed}")
 
 
-def joined_frame(ex: Extracted, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Results paired with registrations, then left-matched to the registry; values as extracted."""
+def guard_keys(df: DataFrame, ex: Extracted) -> DataFrame:
+    """``df`` that fails when it runs if any side declared unique repeats a key.
+
+    The check is a scalar subquery over :func:`key_violations_frame` evaluated once, before
+    the rows of ``df``, inside the same query: adaptive execution shares the deduplicating
+    shuffles of the extracts between the check and the query, so the gate costs no
+    extra pass over the inputs.  Use :func:`gate_keys` to fail eagerly instead.
+    """
+    guard = key_violations_frame(ex).agg(
+        F.when(F.count(F.lit(1)) > 0,
+               F.raise_error(F.lit("repeated keys on a unique join side; see join_key_violations")))
+        .otherwise(F.lit(True))
+    ).scalar()
+    return df.filter(guard)
+
+
+def joined_frame(ex: Extracted, broadcast_rows: int | None = None) -> DataFrame:
+    """Results paired with registrations, then left-matched to the registry; values as extracted.
+
+    By default the registry side is left to Spark: it is broadcast when its estimated or,
+    under adaptive execution, measured size is below the broadcast threshold, and joined by
+    shuffle otherwise.  ``broadcast_rows`` counts it first and broadcasts it only below that
+    many rows.
+    """
     paired = join_one_to_one(ex.results, ex.registrations, ["sample_id"])
     return join_many_to_one(paired, ex.projects, list(COHORT_KEY), broadcast_rows).select(*MERGED_COLUMNS)
 
@@ -162,14 +183,20 @@ def clean_frame(joined: DataFrame) -> DataFrame:
     )
 
 
-def merged_from_extracted(ex: Extracted, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Gate the keys, then return the lazy merged table of extracted exports."""
-    gate_keys(ex)
-    return clean_frame(joined_frame(ex, broadcast_rows))
+def merged_from_extracted(ex: Extracted, broadcast_rows: int | None = None, eager_gate: bool = False) -> DataFrame:
+    """The lazy merged table of extracted exports, failing on repeated keys.
+
+    With ``eager_gate`` the keys are checked at once (KeyViolationError); otherwise the
+    check runs inside the query that consumes the table.
+    """
+    if eager_gate:
+        gate_keys(ex)
+        return clean_frame(joined_frame(ex, broadcast_rows))
+    return guard_keys(clean_frame(joined_frame(ex, broadcast_rows)), ex)
 
 
 def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean merged table of a data folder; raises KeyViolationError on repeated keys."""
+    """The clean merged table of a data folder; a query over it fails on repeated keys."""
     return merged_from_extracted(extracted_tables(spark, data_dir))
 
 
@@ -182,15 +209,13 @@ def merged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject set ``samples_with_empty_project``: joined samples whose cohort has no project name."""
     ex = extracted_tables(spark, data_dir)
-    gate_keys(ex)
-    return orphan_frame(joined_frame(ex))
+    return guard_keys(orphan_frame(joined_frame(ex)), ex)
 
 
 def invalid_status_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject set ``samples_with_invalid_status``: kept samples whose status needs repair."""
     ex = extracted_tables(spark, data_dir)
-    gate_keys(ex)
-    return invalid_status_frame(joined_frame(ex))
+    return guard_keys(invalid_status_frame(joined_frame(ex)), ex)
 
 
 def join_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
