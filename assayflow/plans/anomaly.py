@@ -38,8 +38,12 @@ def anomaly_count_by_cohort_frame(merged: DataFrame, flags: DataFrame) -> DataFr
 
 
 def anomaly_count_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolation-forest anomalies per cohort."""
-    merged = merged_table(spark, data_dir)
+    """Isolation-forest anomalies per cohort.
+
+    The merged table feeds both the forest and the per-cohort count, so it is checkpointed
+    once instead of being rebuilt from the exports twice.
+    """
+    merged = merged_table(spark, data_dir).checkpoint(eager=True)
     return anomaly_count_by_cohort_frame(merged, isolation_forest_flags_frame(merged))
 
 
@@ -72,5 +76,8 @@ def quality_report_frame(merged: DataFrame, params: ForestParams = ForestParams(
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitor over the whole merged table: missing counts, duplicate rows, anomaly count."""
-    return quality_report_frame(merged_table(spark, data_dir))
+    """The monitor over the whole merged table: missing counts, duplicate rows, anomaly count.
+
+    The three figures read one checkpointed copy of the merged table.
+    """
+    return quality_report_frame(merged_table(spark, data_dir).checkpoint(eager=True))

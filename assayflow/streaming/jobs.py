@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 from assayflow.functions.missing import null_if_token
 from assayflow.functions.parsing import parse_decimal, repair_status
 from assayflow.operators.isolation_forest import FittedForest, fit_and_score, score_rows
+from assayflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_many_to_one
 from assayflow.plans.extract import (
     COHORT_KEY,
     DELIVERIES_TABLE,
@@ -306,12 +307,10 @@ def run_cohort_summary(spark: SparkSession, source: str, extracted: Extracted, p
     registrations = extracted.registrations.checkpoint(eager=True)
     registry = extracted.projects.checkpoint(eager=True)
     current = current_version_stream(_stream(spark, source, options)).drop("versions")
-    joined = (
-        current.drop("delivery_id", "delivered_at", "source_file")
-        .join(registrations, "sample_id")
-        .join(F.broadcast(registry), list(COHORT_KEY), "left")
-        .select(*MERGED_COLUMNS)
-    )
+    joined = join_many_to_one(
+        current.drop("delivery_id", "delivered_at", "source_file").join(registrations, "sample_id"),
+        registry, list(COHORT_KEY), DEFAULT_BROADCAST_ROWS,
+    ).select(*MERGED_COLUMNS)
     current_root, summary_root = paths.table("current_joined"), paths.table("cohort_summary")
     write_current, write_summary = batch_writer(current_root), batch_writer(summary_root)
 
