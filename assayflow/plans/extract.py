@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayflow.functions.headers import normalize_columns
 from assayflow.functions.missing import null_tokens
 from assayflow.operators.clean import extract_rows
-from assayflow.sources.files import read_table
+from assayflow.sources.files import load_dataset, read_table
 
 COHORT_KEY: tuple[str, ...] = ("project_code", "study_code", "study_cohort_code")
 SAMPLE_KEY: tuple[str, ...] = ("sample_id",)
@@ -100,6 +100,23 @@ def extract_results_frame(results: DataFrame) -> DataFrame:
     return extract_rows(null_tokens(normalized.select(*RESULT_COLUMNS)), SAMPLE_KEY)
 
 
+def extract_table(spark: SparkSession, path: str, required: tuple[str, ...] | None = None,
+                  types: dict[str, str] | None = None) -> DataFrame:
+    """Read one export (CSV or Parquet, by extension), deduplicate whole rows, drop rows
+    missing a required column.  CSV tokens become NULL and ``types`` are applied by name."""
+    return extract_rows(null_tokens(normalize_columns(load_dataset(spark, path, types))), required)
+
+
+def extract_csv_exports(spark: SparkSession, projects_csv: str, subjects_csv: str, samples_csv: str) -> RawTables:
+    """The three exports read from headed CSV files, headers normalized, ids typed as bigint."""
+    ids = {"sample_id": "bigint", "subject_id": "bigint"}
+    return RawTables(
+        projects=normalize_columns(load_dataset(spark, projects_csv)),
+        registrations=normalize_columns(load_dataset(spark, subjects_csv, ids)),
+        results=normalize_columns(load_dataset(spark, samples_csv, {"sample_id": "bigint"})),
+    )
+
+
 def extract_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted cohort registry of a data folder."""
     return extract_projects_frame(read_table(spark, data_dir, PROJECTS_TABLE))

@@ -7,6 +7,7 @@ from assayflow.sources.files import (
     scan_parquet,
     sink_csv,
     sink_parquet,
+    sink_reject_set,
 )
 
-__all__ = ["load_dataset", "read_table", "scan_csv", "scan_parquet", "sink_csv", "sink_parquet"]
+__all__ = ["load_dataset", "read_table", "scan_csv", "scan_parquet", "sink_csv", "sink_parquet", "sink_reject_set"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -109,3 +109,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as exc:
         raise FileNotFoundError(f"table {name} not found under {data_dir}") from exc
+
+
+def sink_reject_set(df: DataFrame, anomaly_dir: str, name: str) -> int:
+    """Write a named reject set as headed CSV under ``anomaly_dir/name`` and return its size.
+
+    The set is replaced on every run, also when empty, so no stale rows survive a clean
+    run.  Rows are counted by an observed metric while they are written, so reporting the
+    size costs no second pass.
+    """
+    observation = Observation(f"reject_set_{name}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    sink_csv(observed, f"{anomaly_dir.rstrip('/')}/{name}")
+    return int(observation.get.get("rows", 0))

@@ -24,6 +24,7 @@ from assayflow.plans.validation import (
     MERGED_OUTPUT,
     ORPHANS_OUTPUT,
     SUMMARY_OUTPUT,
+    run_sample_batch_csv,
     run_sample_batch_from,
 )
 from assayflow.sources.files import scan_csv
@@ -184,3 +185,10 @@ def test_unknown_status_is_listed_and_passes(spark, tmp_out):
     ex = _extracted(spark, paths)
     assert 3 in _ids(invalid_status_frame(joined_frame(ex)))
     assert run_sample_batch_from(spark, ex, os.path.join(tmp_out, "out")).count() == 5
+
+
+def test_batch_job_from_csv_files(spark, exports, tmp_out):
+    out = os.path.join(tmp_out, "from-csv")
+    merged = run_sample_batch_csv(spark, exports["projects"], exports["subjects"], exports["samples"], out)
+    assert _ids(merged) == [1, 2, 3, 4, 5]
+    assert merged.columns[:2] == ["sample_id", "cancer_detected"]
