@@ -4,11 +4,12 @@ Spark ML has no isolation forest, so the forest is grown with the pandas functio
 
 1. Sampling.  Each row gets a seeded hash of its key.  The rows with the smallest hashes
    form a pool of at most ``n_trees * sample_size`` rows (a bounded top-k, however large
-   the table).  Each tree then draws its ``sample_size`` rows from the pool by a second
-   hash of (tree, key), so the forest does not depend on partitioning or row order.
-2. Fitting.  ``groupBy(tree).applyInPandas`` grows one tree per group on executors: a
-   random non-constant feature, a uniform split between its minimum and maximum, depth
-   limit ``ceil(log2(sample_size))``.  A group holds at most ``sample_size`` rows.
+   the table), ordered by (hash, key), so the forest does not depend on partitioning or
+   row order.
+2. Fitting.  The pool (bounded, about a megabyte) is broadcast and ``mapInPandas`` over the
+   tree ids grows the trees on executors: each tree draws ``sample_size`` pool rows with a
+   generator seeded by (seed, tree), then splits on a random non-constant feature at a
+   uniform point between its minimum and maximum, depth limit ``ceil(log2(sample_size))``.
 3. Scoring.  The forest (at most ``n_trees * (2 * sample_size - 1)`` nodes) is broadcast
    and every row is scored in Arrow batches with ``mapInPandas``:
    ``score = 2 ** (-mean(h) / c(m))`` with ``h`` the leaf depth plus ``c(leaf size)``.
@@ -22,15 +23,22 @@ same as another library's; the seed fixes the result.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+# The tree-growing and scoring functions run in Python workers.  Pickling this module's
+# functions by value lets executors run them with only NumPy and pandas installed, even
+# where the package itself was not shipped.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649
 _HASH_SPACE = float(2**53)
 
@@ -119,38 +127,50 @@ def _fit_features(feats: DataFrame, features: Sequence[str], params: ForestParam
         return pd.DataFrame(columns=["tree", "node", "feature", "threshold", "left", "right", "size"]), m
     pool_size = min(n, params.n_trees * m)
     keep = min(1.0, 1.5 * pool_size / n + 64.0 / n)
-    node_table = _grow_from_pool(feats, features, params, m, pool_size, keep)
-    if keep < 1.0 and (node_table.groupby("tree")["size"].first() < m).any():
-        node_table = _grow_from_pool(feats, features, params, m, pool_size, 1.0)
-    return node_table, m
+    return _grow_from_pool(feats, features, params, m, pool_size, keep), m
 
 
 def _grow_from_pool(feats: DataFrame, features: Sequence[str], params: ForestParams, m: int,
                     pool_size: int, keep: float) -> pd.DataFrame:
-    """Draw the pool (hash below ``keep``, smallest ``pool_size`` hashes) and grow the trees."""
+    """Draw the pool (hash below ``keep``, smallest ``pool_size`` hashes) and grow the trees.
+
+    The pool is at most ``n_trees * sample_size`` rows however large the input, so it is
+    broadcast; the trees are then grown in parallel on executors, one task per slice of
+    tree ids, each tree drawing its rows from the pool with a generator seeded by
+    (seed, tree).  The pool is ordered by (hash, key), so the forest does not depend on
+    partitioning.
+    """
     hashed = feats.withColumn("_u", _unit_hash(F.lit(params.seed), F.col("_key")))
-    pool = hashed.filter(F.col("_u") < F.lit(keep)).orderBy("_u", "_key").limit(pool_size)
-    trees = F.explode(F.sequence(F.lit(0), F.lit(params.n_trees - 1))).alias("tree")
-    draws = pool.select("*", trees).withColumn(
-        "_v", _unit_hash(F.lit(params.seed + 1), F.col("tree"), F.col("_key"))
-    )
-    ranked = draws.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_v", "_key")))
-    samples = ranked.filter(F.col("_r") <= m).drop("_r", "_u", "_v")
-    depth_limit = int(math.ceil(math.log2(m)))
+    pool_pdf = hashed.filter(F.col("_u") < F.lit(keep)).orderBy("_u", "_key").limit(pool_size).toPandas()
+    if len(pool_pdf) < pool_size and keep < 1.0:
+        # The hash cut kept too few rows (vanishingly rare): take the smallest hashes of all rows.
+        pool_pdf = hashed.orderBy("_u", "_key").limit(pool_size).toPandas()
     n_features = len(features)
+    pool = pool_pdf[[f"_x{i}" for i in range(n_features)]].to_numpy(dtype=float)
+    spark = feats.sparkSession
+    shared = spark.sparkContext.broadcast(pool)
+    depth_limit = int(math.ceil(math.log2(m)))
     seed = params.seed
 
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_key", kind="mergesort")
-        tree = int(pdf["tree"].iloc[0])
-        x = pdf[[f"_x{i}" for i in range(n_features)]].to_numpy(dtype=float)
-        rng = np.random.default_rng([seed, tree])
-        nodes = _grow_tree(x, rng, depth_limit)
-        out = pd.DataFrame(nodes, columns=["node", "feature", "threshold", "left", "right", "size"])
-        out.insert(0, "tree", tree)
-        return out
-
-    return samples.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas().sort_values(["tree", "node"])
+    def grow(batches):
+        x_all = shared.value
+        for batch in batches:
+            frames = []
+            for tree in batch["tree"].tolist():
+                rng = np.random.default_rng([seed, int(tree)])
+                rows = rng.choice(x_all.shape[0], size=min(m, x_all.shape[0]), replace=False)
+                nodes = _grow_tree(x_all[np.sort(rows)], rng, depth_limit)
+                out = pd.DataFrame(nodes, columns=["node", "feature", "threshold", "left", "right", "size"])
+                out.insert(0, "tree", int(tree))
+                frames.append(out)
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    slices = max(1, min(params.n_trees, spark.sparkContext.defaultParallelism))
+    trees = spark.range(params.n_trees).select(F.col("id").cast("int").alias("tree")).repartition(slices)
+    node_table = trees.mapInPandas(grow, NODE_SCHEMA).toPandas().sort_values(["tree", "node"])
+    shared.unpersist()
+    return node_table
 
 
 def _forest_arrays(node_table: pd.DataFrame, n_trees: int) -> dict[str, np.ndarray]:

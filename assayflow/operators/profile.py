@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -146,6 +146,14 @@ def text_histogram(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).withColumnRenamed(column, "value")
 
 
+def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
+    """Histogram of any column: equal-width bins for a numeric column (bin, lower, upper,
+    count), value counts for any other (value, rows)."""
+    if isinstance(df.schema[column].dataType, NumericType):
+        return histograms(df, [column], bins).drop("column")
+    return text_histogram(df, column)
+
+
 def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5) -> DataFrame:
     """Box-plot numbers of ``value`` per ``by`` group, NULL values ignored.
 

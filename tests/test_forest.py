@@ -13,7 +13,8 @@ from assayflow.plans.anomaly import anomaly_count_by_cohort, isolation_forest_fl
 @pytest.fixture(scope="module")
 def planted(spark):
     rng = np.random.default_rng(7)
-    normal = rng.normal(0.5, 0.05, size=(2000, 2))
+    # Centred on 0, so cells left NULL (filled with 0) are ordinary, not outliers.
+    normal = rng.normal(0.0, 0.05, size=(2000, 2))
     outliers = np.array([[5.0, 5.0], [-4.0, 6.0], [6.0, -5.0], [9.0, 9.0], [-7.0, -7.0]])
     x = np.vstack([normal, outliers])
     rows = [(int(i), float(a), float(b) if i % 97 else None) for i, (a, b) in enumerate(x)]
