@@ -51,17 +51,23 @@ def scan_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, DataType | str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a headed CSV export with missing-value tokens as NULL.
 
     All columns are read as text; the tokens (and empty fields) become NULL; then the
     columns named in ``types`` are cast by name with ``try_cast``.  Columns not named stay
     text.  Rows are neither dropped nor merged.  A missing path raises FileNotFoundError.
+
+    ``multiline`` keeps line breaks inside quoted fields, but then each file is read by one
+    task; exports known to have no such breaks read faster with ``multiline=False``, which
+    lets Spark split large files.
     """
     _require_path(spark, path)
-    header = spark.read.options(**_CSV_READ_OPTIONS).csv(path).columns
+    options = dict(_CSV_READ_OPTIONS, multiLine="true" if multiline else "false")
+    header = spark.read.options(**options).csv(path).columns
     text_schema = StructType([StructField(name, StringType(), True) for name in header])
-    raw = spark.read.options(**_CSV_READ_OPTIONS).schema(text_schema).csv(path)
+    raw = spark.read.options(**options).schema(text_schema).csv(path)
     df = null_tokens(raw)
     types = dict(types or {})
     unknown = set(types) - set(df.columns)
