@@ -18,7 +18,13 @@ from assayflow.plans.extract import (
     EXTRACT_SAMPLE_RESULTS_SQL,
     EXTRACT_SUBJECT_SAMPLES_SQL,
 )
-from assayflow.plans.merge import extracted_tables
+from assayflow.plans.merge import (
+    JOINED_CTE_SQL,
+    extracted_tables,
+    guard_keys,
+    joined_frame,
+    orphan_frame,
+)
 
 
 def pending_samples_frame(registrations: DataFrame, results: DataFrame) -> DataFrame:
@@ -75,6 +81,43 @@ def cohort_key_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_key_near_misses_frame(ex.registrations, ex.projects)
 
 
+def cohort_orphan_breakdown_frame(orphans: DataFrame, projects: DataFrame) -> DataFrame:
+    """Orphan samples per raw registration cohort key, why they are orphans, and the registry
+    key they match after trimming and upper-casing (NULL when none does).
+
+    ``reason`` is ``nameless_registry_row`` when the exact key is in the registry with no
+    project name, else ``no_registry_match``.  Orphans are counted per key first, so the
+    joins with the registry touch distinct keys only.
+    """
+    keys = list(COHORT_KEY)
+    per_key = orphans.groupBy(*keys).agg(F.count(F.lit(1)).alias("orphans"))
+    registry = projects.select(*keys).distinct()
+    exact = registry.withColumn("_exact", F.lit(True))
+    flagged = per_key.join(exact, keys, "left").withColumn(
+        "reason", F.when(F.col("_exact"), F.lit("nameless_registry_row")).otherwise(F.lit("no_registry_match"))
+    )
+    folded_registry = registry.select(
+        *[F.col(k).alias(f"reg_{k}") for k in keys], *[_fold(k).alias(f"_f_{k}") for k in keys]
+    )
+    folded = flagged.select(*keys, "reason", "orphans", *[_fold(k).alias(f"_o_{k}") for k in keys])
+    same_folded = F.lit(True)
+    same_raw = F.lit(True)
+    for k in keys:
+        same_folded = same_folded & (F.col(f"_o_{k}") == F.col(f"_f_{k}"))
+        same_raw = same_raw & (F.col(k) == F.col(f"reg_{k}"))
+    # A key that is itself in the registry (nameless row) is not its own near miss.
+    return folded.join(folded_registry, same_folded & ~same_raw, "left").select(
+        *keys, "reason", "orphans", *[f"reg_{k}" for k in keys]
+    )
+
+
+def cohort_orphan_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan samples per registration cohort key, with their reason and nearest registry key."""
+    ex = extracted_tables(spark, data_dir)
+    orphans = guard_keys(orphan_frame(joined_frame(ex)), ex)
+    return cohort_orphan_breakdown_frame(orphans, ex.projects)
+
+
 # --- reference SQL ------------------------------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
@@ -97,3 +140,18 @@ COHORT_KEY_NEAR_MISSES_SQL = (
     " r.study_code AS reg_study_code, r.study_cohort_code AS reg_study_cohort_code, u.registrations FROM u JOIN r ON "
     + " AND ".join(f"{_FOLD_SQL.format(c='u.' + k)} = {_FOLD_SQL.format(c='r.' + k)}" for k in COHORT_KEY)
 )
+COHORT_ORPHAN_BREAKDOWN_SQL = (
+    JOINED_CTE_SQL + ", k AS (SELECT project_code, study_code, study_cohort_code, count(*)::BIGINT AS orphans"
+    " FROM joined WHERE project_name IS NULL GROUP BY ALL),"
+    " r AS (SELECT DISTINCT project_code, study_code, study_cohort_code FROM xp),"
+    " f AS (SELECT k.*, CASE WHEN EXISTS (SELECT 1 FROM r WHERE r.project_code = k.project_code"
+    " AND r.study_code = k.study_code AND r.study_cohort_code = k.study_cohort_code)"
+    " THEN 'nameless_registry_row' ELSE 'no_registry_match' END AS reason FROM k),"
+    " m AS (SELECT f.project_code, f.study_code, f.study_cohort_code, f.reason, f.orphans,"
+    " r.project_code AS rp, r.study_code AS rs, r.study_cohort_code AS rc FROM f LEFT JOIN r ON "
+    + " AND ".join(f"{_FOLD_SQL.format(c='f.' + k)} = {_FOLD_SQL.format(c='r.' + k)}" for k in COHORT_KEY)
+    + " AND NOT (r.project_code = f.project_code AND r.study_code = f.study_code"
+    " AND r.study_cohort_code = f.study_cohort_code))"
+    " SELECT project_code, study_code, study_cohort_code, reason, orphans, rp AS reg_project_code,"
+    " rs AS reg_study_code, rc AS reg_study_cohort_code FROM m"
+)
