@@ -78,9 +78,9 @@ def numeric_features(df: DataFrame, key: str) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def _feature_frame(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+def _feature_frame(df: DataFrame, key: str, features: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_x{i}") for i, c in enumerate(features)]
-    return df.select(F.col(key).alias("_key"), *cols)
+    return df.select(F.col(key).alias("_key"), *cols, *[F.col(c) for c in carry])
 
 
 def _grow_tree(x: np.ndarray, rng: np.random.Generator, depth_limit: int) -> list[tuple]:
@@ -210,17 +210,22 @@ def path_lengths(x: np.ndarray, arrays: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def score_rows(df: DataFrame, key: str, features: Sequence[str], node_table: pd.DataFrame, m: int,
-               params: ForestParams = ForestParams()) -> DataFrame:
-    """(key, score) for every row, scored in Arrow batches against the broadcast forest."""
-    return _score_features(_feature_frame(df, key, features), key, df.schema[key].dataType.simpleString(),
-                           len(features), node_table, m, params)
+               params: ForestParams = ForestParams(), carry: Sequence[str] = ()) -> DataFrame:
+    """(key, score, *carry) for every row, scored in Arrow batches against the broadcast forest.
+
+    ``carry`` columns pass through unchanged, so a stream can keep identifiers beside the
+    score without joining back.
+    """
+    carried = [f"{c} {df.schema[c].dataType.simpleString()}" for c in carry]
+    return _score_features(_feature_frame(df, key, features, carry), key, df.schema[key].dataType.simpleString(),
+                           len(features), node_table, m, params, tuple(carry), carried)
 
 
 def _score_features(feats: DataFrame, key: str, key_type: str, n_features: int, node_table: pd.DataFrame, m: int,
-                    params: ForestParams) -> DataFrame:
-    schema = f"{key} {key_type}, score double"
+                    params: ForestParams, carry: tuple[str, ...] = (), carried: Sequence[str] = ()) -> DataFrame:
+    schema = ", ".join([f"{key} {key_type}", "score double", *carried])
     if m < 2:
-        return feats.select(F.col("_key").alias(key), F.lit(1.0).alias("score"))
+        return feats.select(F.col("_key").alias(key), F.lit(1.0).alias("score"), *carry)
     forest = feats.sparkSession.sparkContext.broadcast(_forest_arrays(node_table, params.n_trees))
     norm = float(average_path_length(np.array([m], dtype=float))[0])
 
@@ -229,7 +234,10 @@ def _score_features(feats: DataFrame, key: str, key_type: str, n_features: int,
         for pdf in batches:
             x = pdf[[f"_x{i}" for i in range(n_features)]].to_numpy(dtype=float)
             h = path_lengths(x, arrays)
-            yield pd.DataFrame({key: pdf["_key"], "score": np.power(2.0, -h / norm)})
+            out = pd.DataFrame({key: pdf["_key"], "score": np.power(2.0, -h / norm)})
+            for name in carry:
+                out[name] = pdf[name]
+            yield out
 
     return feats.mapInPandas(score, schema)
 

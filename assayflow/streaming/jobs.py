@@ -354,9 +354,11 @@ def run_anomaly_scoring(spark: SparkSession, source: str, forest: FittedForest,
         *[parse_decimal(null_if_token(c)).alias(c) for c in MEASURES],
     )
     subjects = registrations.select("sample_id", "subject_id").checkpoint(eager=True)
-    features = parsed.join(subjects, "sample_id", "left").select("delivery_id", *forest.features)
+    features = parsed.join(subjects, "sample_id", "left").select(
+        "delivery_id", *forest.features, F.col("sample_id").alias("delivered_sample_id"))
     scored = score_rows(features, "delivery_id", forest.features, forest.node_table, forest.rows_per_tree,
-                        forest.params)
+                        forest.params, carry=("delivered_sample_id",)).withColumnRenamed("delivered_sample_id",
+                                                                                         "sample_id")
     cut = forest.cut
     out = scored.withColumn("is_anomaly", (F.col("score") > F.lit(cut)) if cut is not None else F.lit(False))
     query = (

@@ -124,3 +124,27 @@ def test_quarantine_rules(spark, tmp_out):
     assert got[1] == [] and got[2] == []
     assert got[3] == ["detection_value_out_of_range", "sample_id_null", "threshold_null"]
     assert got[5] == ["cancer_detected_not_allowed", "sample_id_not_positive", "sample_quality_out_of_range"]
+
+
+def test_stream_scoring_scores_each_delivery_once(spark, tmp_out):
+    from assayflow.operators.isolation_forest import fit_and_score
+    from assayflow.streaming.jobs import run_anomaly_scoring
+
+    # Made-up merged rows to fit on: ids, measures and subjects.
+    merged = spark.createDataFrame(
+        [(i, 0.1 + (i % 7) / 10, 0.9, 0.5, 100 + i % 5) for i in range(1, 400)],
+        "sample_id long, detection_value double, sample_quality double, "
+        "sample_quality_minimum_threshold double, subject_id long",
+    )
+    forest, _ = fit_and_score(merged, "sample_id")
+    registrations = spark.createDataFrame([(10, 1), (11, 2)], "sample_id long, subject_id long")
+    staged, feed = _feed_folder(spark, tmp_out, FILES)
+    for i in range(len(FILES)):
+        _publish(staged, feed, i)
+    out = run_anomaly_scoring(spark, feed, forest, registrations, StreamPaths(os.path.join(tmp_out, "j")),
+                              StreamOptions(1))
+    rows = out.collect()
+    assert sorted(r["delivery_id"] for r in rows) == [1, 2, 3, 4, 5, 6, 7]
+    assert all(0 < r["score"] <= 1 for r in rows)
+    assert {r["delivery_id"]: r["sample_id"] for r in rows}[4] == 10
+    assert set(out.columns) == {"delivery_id", "score", "sample_id", "is_anomaly"}
