@@ -132,7 +132,7 @@ def extract_sample_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_results_frame(read_table(spark, data_dir, RESULTS_TABLE))
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
 TOKEN_LIST_SQL = (

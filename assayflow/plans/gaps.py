@@ -118,7 +118,7 @@ def cohort_orphan_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_orphan_breakdown_frame(orphans, ex.projects)
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
 PENDING_SAMPLES_SQL = (

@@ -223,7 +223,7 @@ def join_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_violations_frame(extracted_tables(spark, data_dir))
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
 _SPACE_CLASS_SQL = r"[\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]"

@@ -120,7 +120,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
 MISSING_PROFILE_SQL = MERGED_CTE_SQL + " SELECT * FROM (" + " UNION ALL ".join(

@@ -66,7 +66,7 @@ def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_runs_frame(merged_table(spark, data_dir))
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
 AGENT_RANGE_SEARCH_SQL = MERGED_CTE_SQL + (

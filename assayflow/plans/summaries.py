@@ -424,7 +424,7 @@ def subject_discordant_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return subject_discordant_results_frame(merged_table(spark, data_dir))
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # DuckDB statements over views named like the tables; tests compare the jobs with them.
 
 _KEY = "project_code, study_code, study_cohort_code"

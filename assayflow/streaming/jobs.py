@@ -380,7 +380,7 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                                StreamPaths(fresh_work_dir(spark, "stream-anomaly-scoring")))
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------
 # DuckDB statements over views named like the tables: the final tables after the whole feed.
 
 _DISTINCT_SQL = "d AS (SELECT DISTINCT ON (delivery_id) * FROM result_deliveries)"
