@@ -74,7 +74,7 @@ def _unit_hash(*cols) -> Column:
 
 
 def numeric_features(df: DataFrame, key: str) -> list[str]:
-    """Every numeric column of ``df`` (identifiers included, as in the monitor tool)."""
+    """Every numeric column of ``df``, identifiers included."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 

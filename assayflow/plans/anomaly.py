@@ -1,6 +1,6 @@
 """Isolation-forest anomaly flags over the merged table, overall and per cohort.
 
-This is the assistant's anomaly monitor run over the whole merged table: every numeric
+The anomaly monitor runs over the whole merged table: every numeric
 column (identifiers included) is a feature, NULLs count as 0, and the most anomalous five
 percent of rows are flagged.
 """

@@ -1,6 +1,6 @@
 """Data-quality profiles of the raw exports and of the merged table.
 
-These back the assistant's monitor and plotting tools: missing counts, surplus copies,
+These are the data-quality monitor and plotting numbers: missing counts, surplus copies,
 value counts of categorical columns, histograms and box-plot numbers, plus profiles of the
 raw exports (tokens and copies as delivered) and header normalization.
 """

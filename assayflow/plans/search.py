@@ -1,8 +1,8 @@
-"""The assistant's searches over the merged table, as Spark queries.
+"""Analysts' searches over the merged table, as Spark queries.
 
-The assistant answered questions such as "all samples with detection value between 0.2
-and 1 and cancer detected" or "the last five samples by date of run"; each is a filter or a
-bounded top-n over the whole merged table.
+Questions such as "all samples with detection value between 0.2 and 1 and cancer
+detected" or "the last five samples by date of run" are each a filter or a bounded top-n
+over the whole merged table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from assayflow.operators.clean import flag_equals
 from assayflow.operators.search import below, json_records, open_range, search_rows, top_n
 from assayflow.plans.merge import MERGED_CTE_SQL, merged_table, parse_run_date_sql
 
-# Predicate of the worked search example: good-quality plasma samples.
+# Default predicate of the sample search: good-quality plasma samples.
 EXAMPLE_PREDICATE = "sample_quality >= 0.9 and type = 'plasma'"
 
 
