@@ -183,3 +183,27 @@ def test_preview_records_are_json_objects(spark, sf_dir):
         for name in merged.columns:
             value = expected[name]
             assert record[name] == (pytest.approx(value) if isinstance(value, float) else value)
+
+
+def test_kept_and_orphan_rows_partition_the_joined_rows(spark, sf_dir):
+    from assayflow.plans.merge import clean_frame, extracted_tables, joined_frame, orphan_frame
+
+    joined = joined_frame(extracted_tables(spark, sf_dir))
+    kept = {r["sample_id"] for r in clean_frame(joined).select("sample_id").collect()}
+    orphans = {r["sample_id"] for r in orphan_frame(joined).select("sample_id").collect()}
+    everything = [r["sample_id"] for r in joined.select("sample_id").collect()]
+    assert not kept & orphans
+    assert kept | orphans == set(everything)
+    assert len(kept) + len(orphans) == len(everything)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    from assayflow.plans.merge import extracted_tables, joined_frame, clean_frame
+    from assayflow.plans.summaries import cohort_summary_frame
+
+    ex = extracted_tables(spark, sf_dir)
+    base = sorted(map(tuple, cohort_summary_frame(clean_frame(joined_frame(ex))).collect()))
+    shuffled = type(ex)(projects=ex.projects.repartition(3), registrations=ex.registrations.repartition(11),
+                        results=ex.results.repartition(5))
+    again = sorted(map(tuple, cohort_summary_frame(clean_frame(joined_frame(shuffled))).collect()))
+    assert base == again
