@@ -30,6 +30,44 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
+def conflicting_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose rows are not all equal, found without deduplicating first.
+
+    Rows sharing a key are all equal exactly when the smallest and the largest of them (as
+    structs, NULL-safe) are equal, so one grouped ``min``/``max`` with map-side combine finds
+    the keys that would repeat after whole-row deduplication.  Each task keeps two rows per
+    key, however often a key occurs.
+    """
+    others = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in others])
+    return (
+        df.groupBy(*keys)
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        .filter(~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select(*keys)
+    )
+
+
+UNIQUE_FLAG = "_rows_agree"
+
+
+def rows_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, plus ``_rows_agree``: whether all of the key's rows are equal.
+
+    Where they agree, the row is exactly what whole-row deduplication would keep, so this
+    one aggregation on the join key replaces deduplicating (a shuffle on every column)
+    followed by the shuffle of the join: the result is already partitioned for a join on
+    ``keys``.  ``min``/``max`` combine map-side, two rows per key and task.
+    """
+    others = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in others])
+    grouped = df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return grouped.select(
+        *keys, *[F.col(f"_lo.{c}").alias(c) for c in others],
+        F.col("_lo").eqNullSafe(F.col("_hi")).alias(UNIQUE_FLAG),
+    )
+
+
 def assert_unique(df: DataFrame, keys: Sequence[str], side: str) -> None:
     """Raise KeyViolationError if ``keys`` repeat in ``df`` (one job, stops at the first hit)."""
     hit = key_violations(df, keys).limit(1).collect()

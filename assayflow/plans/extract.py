@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayflow.functions.headers import normalize_columns
 from assayflow.functions.missing import null_tokens
-from assayflow.operators.clean import extract_rows
+from assayflow.operators.clean import dedupe_rows, drop_null_keys, extract_rows
 from assayflow.sources.files import load_dataset, read_table
 
 COHORT_KEY: tuple[str, ...] = ("project_code", "study_code", "study_cohort_code")
@@ -80,15 +80,34 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     )
 
 
+def prepare_projects_frame(projects: DataFrame) -> DataFrame:
+    """Registry rows with tokens as NULL and rows missing a key part dropped (repeats kept)."""
+    return drop_null_keys(null_tokens(projects.select(*PROJECT_COLUMNS)), COHORT_KEY)
+
+
+def prepare_registrations_frame(registrations: DataFrame) -> DataFrame:
+    """Registrations with tokens as NULL and rows missing ids or key dropped (repeats kept)."""
+    required = ("sample_id", "subject_id", *COHORT_KEY)
+    return drop_null_keys(null_tokens(registrations.select(*REGISTRATION_COLUMNS)), required)
+
+
+def prepare_results_frame(results: DataFrame) -> DataFrame:
+    """Run results with headers normalized, tokens as NULL, rows without id dropped (repeats kept)."""
+    return drop_null_keys(null_tokens(normalize_columns(results).select(*RESULT_COLUMNS)), SAMPLE_KEY)
+
+
 def extract_projects_frame(projects: DataFrame) -> DataFrame:
-    """Registry rows: tokens to NULL, exact repeats once, rows with a key part missing dropped."""
-    return extract_rows(null_tokens(projects.select(*PROJECT_COLUMNS)), COHORT_KEY)
+    """Registry rows: tokens to NULL, exact repeats once, rows with a key part missing dropped.
+
+    Dropping rows by a test on their own values commutes with whole-row deduplication, so
+    the filter runs first and the deduplicating shuffle carries fewer rows.
+    """
+    return dedupe_rows(prepare_projects_frame(projects))
 
 
 def extract_registrations_frame(registrations: DataFrame) -> DataFrame:
     """Registrations: tokens to NULL, exact repeats once, rows missing ids or key dropped."""
-    required = ("sample_id", "subject_id", *COHORT_KEY)
-    return extract_rows(null_tokens(registrations.select(*REGISTRATION_COLUMNS)), required)
+    return dedupe_rows(prepare_registrations_frame(registrations))
 
 
 def extract_results_frame(results: DataFrame) -> DataFrame:
@@ -96,8 +115,7 @@ def extract_results_frame(results: DataFrame) -> DataFrame:
 
     Measures stay unparsed text here; they are parsed after the joins.
     """
-    normalized = normalize_columns(results)
-    return extract_rows(null_tokens(normalized.select(*RESULT_COLUMNS)), SAMPLE_KEY)
+    return dedupe_rows(prepare_results_frame(results))
 
 
 def extract_table(spark: SparkSession, path: str, required: tuple[str, ...] | None = None,

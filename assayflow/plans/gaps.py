@@ -21,8 +21,7 @@ from assayflow.plans.extract import (
 from assayflow.plans.merge import (
     JOINED_CTE_SQL,
     extracted_tables,
-    guard_keys,
-    joined_frame,
+    gated_joined_frame,
     orphan_frame,
 )
 
@@ -114,8 +113,7 @@ def cohort_orphan_breakdown_frame(orphans: DataFrame, projects: DataFrame) -> Da
 def cohort_orphan_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan samples per registration cohort key, with their reason and nearest registry key."""
     ex = extracted_tables(spark, data_dir)
-    orphans = guard_keys(orphan_frame(joined_frame(ex)), ex)
-    return cohort_orphan_breakdown_frame(orphans, ex.projects)
+    return cohort_orphan_breakdown_frame(orphan_frame(gated_joined_frame(ex)), ex.projects)
 
 
 # --- expected results as DuckDB SQL ---------------------------------------------------

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from assayflow.functions.parsing import VALID_STATUSES, parse_decimal, repair_status
+from assayflow.operators.clean import dedupe_rows
 from assayflow.operators.joins import (
+    UNIQUE_FLAG,
     KeyViolationError,
+    conflicting_keys,
     join_many_to_one,
     join_one_to_one,
     key_violations,
+    rows_by_key,
 )
 from assayflow.plans.extract import (
     COHORT_KEY,
@@ -29,9 +33,9 @@ from assayflow.plans.extract import (
     EXTRACT_SUBJECT_SAMPLES_SQL,
     MEASURE_COLUMNS,
     RawTables,
-    extract_projects_frame,
-    extract_registrations_frame,
-    extract_results_frame,
+    prepare_projects_frame,
+    prepare_registrations_frame,
+    prepare_results_frame,
     read_raw_tables,
 )
 
@@ -60,18 +64,25 @@ MERGED_COLUMNS: tuple[str, ...] = (
 
 @dataclass(frozen=True)
 class Extracted:
-    """The three extracted exports."""
+    """The three extracted exports (and, when known, the same rows before deduplication)."""
 
     projects: DataFrame
     registrations: DataFrame
     results: DataFrame
+    prepared: tuple[DataFrame, DataFrame, DataFrame] | None = None
 
     @staticmethod
     def of(raw: RawTables) -> Extracted:
+        prepared = (
+            prepare_projects_frame(raw.projects),
+            prepare_registrations_frame(raw.registrations),
+            prepare_results_frame(raw.results),
+        )
         return Extracted(
-            projects=extract_projects_frame(raw.projects),
-            registrations=extract_registrations_frame(raw.registrations),
-            results=extract_results_frame(raw.results),
+            projects=dedupe_rows(prepared[0]),
+            registrations=dedupe_rows(prepared[1]),
+            results=dedupe_rows(prepared[2]),
+            prepared=prepared,
         )
 
     def checkpointed(self) -> Extracted:
@@ -126,15 +137,29 @@ def gate_keys(ex: Extracted) -> None:
         raise KeyViolationError(f"repeated keys on a unique join side: {listed}")
 
 
+def _key_checked_sides(ex: Extracted) -> tuple[DataFrame, DataFrame]:
+    """Results and registrations as one row per sample_id with an agreement flag."""
+    _, registrations, results = ex.prepared or (ex.projects, ex.registrations, ex.results)
+    return rows_by_key(results, ["sample_id"]), rows_by_key(registrations, ["sample_id"])
+
+
 def guard_keys(df: DataFrame, ex: Extracted) -> DataFrame:
     """``df`` that fails when it runs if any side declared unique repeats a key.
 
-    The check is a scalar subquery over :func:`key_violations_frame` evaluated once, before
-    the rows of ``df``, inside the same query: adaptive execution shares the deduplicating
-    shuffles of the extracts between the check and the query, so the gate costs no
-    extra pass over the inputs.  Use :func:`gate_keys` to fail eagerly instead.
+    The check is a scalar subquery evaluated once, before the rows of ``df``, inside the
+    same query, over the per-key aggregates that :func:`gated_joined_frame` joins, so
+    adaptive execution can share their shuffles with the query.  Use :func:`gate_keys` to
+    fail eagerly instead.
     """
-    guard = key_violations_frame(ex).agg(
+    projects = ex.prepared[0] if ex.prepared else ex.projects
+    results, registrations = _key_checked_sides(ex)
+    hit = F.lit(1).alias("_hit")
+    conflicts = (
+        results.filter(~F.col(UNIQUE_FLAG)).select(hit)
+        .unionByName(registrations.filter(~F.col(UNIQUE_FLAG)).select(hit))
+        .unionByName(conflicting_keys(projects, list(COHORT_KEY)).select(hit))
+    )
+    guard = conflicts.agg(
         F.when(F.count(F.lit(1)) > 0,
                F.raise_error(F.lit("repeated keys on a unique join side; see join_key_violations")))
         .otherwise(F.lit(True))
@@ -145,15 +170,29 @@ def guard_keys(df: DataFrame, ex: Extracted) -> DataFrame:
 def joined_frame(ex: Extracted, broadcast_rows: int | None = None) -> DataFrame:
     """Results paired with registrations, then left-matched to the registry; values as extracted.
 
-    By default the registry side is left to Spark: it is broadcast when its estimated or,
-    under adaptive execution, measured size is below the broadcast threshold, and joined by
-    shuffle otherwise.  ``broadcast_rows`` counts it first and broadcasts it only below that
-    many rows.
+    Deduplicated sides are joined as they are, so repeated keys multiply rows (use
+    :func:`gated_joined_frame` for the checked join).  By default the registry side is left
+    to Spark: it is broadcast when its estimated or, under adaptive execution, measured size
+    is below the broadcast threshold, and joined by shuffle otherwise.  ``broadcast_rows``
+    counts it first and broadcasts it only below that many rows.
     """
     paired = join_one_to_one(ex.results, ex.registrations, ["sample_id"])
     return join_many_to_one(paired, ex.projects, list(COHORT_KEY), broadcast_rows).select(*MERGED_COLUMNS)
 
 
+def gated_joined_frame(ex: Extracted, broadcast_rows: int | None = None) -> DataFrame:
+    """The joined rows, failing when run if a side declared unique repeats a key.
+
+    Each large side is aggregated once on ``sample_id`` (:func:`rows_by_key`): that single
+    shuffle both deduplicates and partitions the side for the join, and the same aggregates
+    feed the key check.
+    """
+    results, registrations = _key_checked_sides(ex)
+    paired = join_one_to_one(results.drop(UNIQUE_FLAG), registrations.drop(UNIQUE_FLAG), ["sample_id"])
+    joined = join_many_to_one(paired, ex.projects, list(COHORT_KEY), broadcast_rows).select(*MERGED_COLUMNS)
+    return guard_keys(joined, ex)
+
+
 def orphan_frame(joined: DataFrame) -> DataFrame:
     """Joined rows without a project name: unmatched, or matched to a nameless registry row."""
     return joined.filter(F.col("project_name").isNull())
@@ -192,7 +231,7 @@ def merged_from_extracted(ex: Extracted, broadcast_rows: int | None = None, eage
     if eager_gate:
         gate_keys(ex)
         return clean_frame(joined_frame(ex, broadcast_rows))
-    return guard_keys(clean_frame(joined_frame(ex, broadcast_rows)), ex)
+    return clean_frame(gated_joined_frame(ex, broadcast_rows))
 
 
 def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,14 +247,12 @@ def merged_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject set ``samples_with_empty_project``: joined samples whose cohort has no project name."""
-    ex = extracted_tables(spark, data_dir)
-    return guard_keys(orphan_frame(joined_frame(ex)), ex)
+    return orphan_frame(gated_joined_frame(extracted_tables(spark, data_dir)))
 
 
 def invalid_status_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject set ``samples_with_invalid_status``: kept samples whose status needs repair."""
-    ex = extracted_tables(spark, data_dir)
-    return guard_keys(invalid_status_frame(joined_frame(ex)), ex)
+    return invalid_status_frame(gated_joined_frame(extracted_tables(spark, data_dir)))
 
 
 def join_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
