@@ -22,7 +22,10 @@ def drop_null_keys(df: DataFrame, subset: Sequence[str] | None) -> DataFrame:
     """Drop rows missing any of ``subset``; with no subset nothing is dropped."""
     if not subset:
         return df
-    return df.na.drop(how="any", subset=list(subset))
+    present = F.col(subset[0]).isNotNull()
+    for name in subset[1:]:
+        present = present & F.col(name).isNotNull()
+    return df.filter(present)
 
 
 def extract_rows(df: DataFrame, required: Sequence[str] | None = None) -> DataFrame:

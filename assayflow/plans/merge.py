@@ -188,7 +188,14 @@ def gated_joined_frame(ex: Extracted, broadcast_rows: int | None = None) -> Data
     feed the key check.
     """
     results, registrations = _key_checked_sides(ex)
-    paired = join_one_to_one(results.drop(UNIQUE_FLAG), registrations.drop(UNIQUE_FLAG), ["sample_id"])
+    # Keeping only keys whose rows agree changes nothing when the guard passes (it fails the
+    # query otherwise), and it keeps both per-key aggregates in this plan identical to the
+    # ones the guard reads, so their shuffles can be shared.
+    paired = join_one_to_one(
+        results.filter(F.col(UNIQUE_FLAG)).drop(UNIQUE_FLAG),
+        registrations.filter(F.col(UNIQUE_FLAG)).drop(UNIQUE_FLAG),
+        ["sample_id"],
+    )
     joined = join_many_to_one(paired, ex.projects, list(COHORT_KEY), broadcast_rows).select(*MERGED_COLUMNS)
     return guard_keys(joined, ex)
 
