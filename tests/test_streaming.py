@@ -148,3 +148,13 @@ def test_stream_scoring_scores_each_delivery_once(spark, tmp_out):
     assert all(0 < r["score"] <= 1 for r in rows)
     assert {r["delivery_id"]: r["sample_id"] for r in rows}[4] == 10
     assert set(out.columns) == {"delivery_id", "score", "sample_id", "is_anomaly"}
+
+
+def test_bounded_dedupe_state_gives_the_same_rows_for_timely_copies(spark, tmp_out):
+    staged, feed = _feed_folder(spark, tmp_out, FILES)
+    for i in range(len(FILES)):
+        _publish(staged, feed, i)
+    exact = run_ingest(spark, feed, StreamPaths(os.path.join(tmp_out, "exact")), StreamOptions(1))
+    bounded = run_ingest(spark, feed, StreamPaths(os.path.join(tmp_out, "bounded")),
+                         StreamOptions(1, dedupe_within="30 days"))
+    assert _rows(exact, "delivery_id", "sample_id") == _rows(bounded, "delivery_id", "sample_id")
