@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 from assayflow.functions.missing import null_if_token
 from assayflow.functions.parsing import parse_decimal, repair_status
 from assayflow.operators.isolation_forest import FittedForest, fit_and_score, score_rows
-from assayflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_many_to_one
+from assayflow.operators.joins import DEFAULT_BROADCAST_ROWS, assert_unique, join_many_to_one
 from assayflow.plans.extract import (
     COHORT_KEY,
     DELIVERIES_TABLE,
@@ -41,7 +41,6 @@ from assayflow.plans.merge import (
     MERGED_COLUMNS,
     Extracted,
     extracted_tables,
-    gate_keys,
     merged_table,
     parse_decimal_sql,
     repair_status_sql,
@@ -299,13 +298,16 @@ def run_cohort_summary(spark: SparkSession, source: str, extracted: Extracted, p
     """Keep the cohort summary current from the feed, using each sample's newest delivery.
 
     The stream is joined with the static registrations (inner, on sample_id) and registry
-    (left, on the cohort key), both gated for repeated keys and checkpointed once.  Per
+    (left, on the cohort key), both checkpointed once and checked for repeated keys.  Per
     sample the newest joined version is kept in state; each micro-batch upserts the changed
     samples into the current table and rewrites the summary from it.
     """
-    gate_keys(extracted)
+    # The feed's current table has one row per sample by construction, so only the static
+    # sides need their keys checked; they are checkpointed first and checked once.
     registrations = extracted.registrations.checkpoint(eager=True)
     registry = extracted.projects.checkpoint(eager=True)
+    assert_unique(registrations, ["sample_id"], "subject_samples")
+    assert_unique(registry, list(COHORT_KEY), "projects")
     current = current_version_stream(_stream(spark, source, options)).drop("versions")
     joined = join_many_to_one(
         current.drop("delivery_id", "delivered_at", "source_file").join(registrations, "sample_id"),
