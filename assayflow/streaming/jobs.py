@@ -26,9 +26,10 @@ from pyspark.sql.types import (
 )
 
 from assayflow.functions.missing import null_if_token
-from assayflow.functions.parsing import parse_decimal, repair_status
+from assayflow.functions.parsing import lab_of, parse_decimal, repair_status
 from assayflow.operators.isolation_forest import FittedForest, fit_and_score, score_rows
 from assayflow.operators.joins import DEFAULT_BROADCAST_ROWS, assert_unique, join_many_to_one
+from assayflow.plans.deliveries import LATE_AFTER_HOURS, with_lag
 from assayflow.plans.extract import (
     COHORT_KEY,
     DELIVERIES_TABLE,
@@ -43,6 +44,7 @@ from assayflow.plans.merge import (
     extracted_tables,
     merged_table,
     parse_decimal_sql,
+    parse_run_date_sql,
     repair_status_sql,
 )
 from assayflow.plans.summaries import cohort_summary_frame
@@ -199,6 +201,47 @@ def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return run_hourly_status_counts(spark, _feed_path(data_dir), StreamPaths(fresh_work_dir(spark, "hourly-status")))
 
 
+# --- late-delivery alerts ---------------------------------------------------------------------
+
+LATE_ALERT_SCHEMA = StructType([
+    StructField("lab", StringType(), True),
+    StructField("window_start", TimestampType(), True),
+    StructField("window_end", TimestampType(), True),
+    StructField("late_deliveries", LongType(), True),
+    StructField("max_lag_hours", DoubleType(), True),
+])
+
+
+def late_alert_stream(stream: DataFrame, hours: float = LATE_AFTER_HOURS) -> DataFrame:
+    """Per lab and hour of arrival: deliveries that came more than ``hours`` after their run."""
+    late = with_lag(stream).filter(F.col("lag_hours") > F.lit(hours))
+    return (
+        late.groupBy(lab_of("source_file").alias("lab"), F.window("delivered_at", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("late_deliveries"), F.max("lag_hours").alias("max_lag_hours"))
+        .select("lab", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "late_deliveries", "max_lag_hours")
+    )
+
+
+def run_late_alerts(spark: SparkSession, source: str, paths: StreamPaths,
+                    options: StreamOptions = StreamOptions()) -> DataFrame:
+    """Maintain late-delivery counts per lab and arrival hour from the feed."""
+    query = (
+        late_alert_stream(_stream(spark, source, options)).writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint())
+        .foreachBatch(batch_writer(paths.table("late_delivery_alerts")))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    return read_latest(spark, paths.table("late_delivery_alerts"), ["lab", "window_start"], LATE_ALERT_SCHEMA)
+
+
+def stream_late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming counts of deliveries arriving more than five days after their run, per lab and hour."""
+    return run_late_alerts(spark, _feed_path(data_dir), StreamPaths(fresh_work_dir(spark, "late-alerts")))
+
+
 # --- quarantine -------------------------------------------------------------------------------
 
 # Rules a delivered result must pass, as (name, failed condition over the parsed row).
@@ -430,3 +473,10 @@ STREAM_COHORT_SUMMARY_SQL = (
     " min(detection_value) AS lowest_detection_value FROM m"
     " WHERE study_name IS NOT NULL AND study_cohort_name IS NOT NULL GROUP BY ALL"
 )
+STREAM_LATE_DELIVERY_ALERTS_SQL = (
+    f"WITH {_DISTINCT_SQL}, l AS (SELECT split_part(source_file, '/', 1) AS lab, delivered_at,"
+    " (epoch_us(delivered_at) - epoch_us(" + parse_run_date_sql("date_of_run") + "::TIMESTAMPTZ)) / 3600000000.0"
+    " AS lag FROM d) SELECT lab, date_trunc('hour', delivered_at) AS window_start,"
+    " date_trunc('hour', delivered_at) + INTERVAL 1 HOUR AS window_end, count(*)::BIGINT AS late_deliveries,"
+    " max(lag) AS max_lag_hours FROM l WHERE lag > 120 GROUP BY 1, 2, 3"
+)
