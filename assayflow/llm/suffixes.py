@@ -194,7 +194,7 @@ def _runs(documents: DataFrame, length: int) -> DataFrame:
                         pa.array(more * length + place), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
                     ], ["doc_id", "digest", "start", "shape", "anchor", "content"])
 
-    return documents.select("doc_id", "digest", "text").mapInArrow(
+    return documents.select("doc_id", "_digest", "text").mapInArrow(
         find, "doc_id long, digest long, start long, shape long, anchor long, content long")
 
 
@@ -234,24 +234,29 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     strings and are cut alike; rows without an id are treated like any other.
     """
     plain = documents.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
-    docs = documents.select("doc_id", text_digest(F.col("text")).alias("digest"), "text")
-    runs = settled(_runs(docs, length))
+    docs = plain.withColumn("_digest", text_digest(F.col("text")))
+    found = _runs(docs, length)
+    # Few anchors occur twice.  Finding the runs again costs less than keeping them all.
+    recurring = (
+        found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") < F.max("content")).alias("varied"))
+        .where("n > 1").drop("n")
+    )
+    runs = settled(found.join(recurring, "anchor"))
     where = ["doc_id", "digest", "start", "shape"]
-    kinds = runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in where))
-    varied = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = kinds.join(varied, "anchor").select("anchor", "content", *where)
-    slices = wanted.join(docs, wanted["doc_id"].eqNullSafe(docs["doc_id"]) & (wanted["digest"] == docs["digest"])).select(
-        "anchor", "content", "shape",
-        F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), F.expr(f"int(shape div {length}) + {length}")).alias("bytes"))
+    kinds = runs.groupBy("anchor", "content", "varied").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in where))
+    wanted = kinds.where("varied").select("anchor", "content", *(F.col(c).alias(f"_at_{c}") for c in where))
+    in_row = lambda doc_id, digest: docs["doc_id"].eqNullSafe(F.col(doc_id)) & (docs["_digest"] == F.col(digest))
+    slices = docs.join(wanted, in_row("_at_doc_id", "_at_digest")).select(
+        "anchor", "content", F.col("_at_shape").alias("shape"),
+        F.substring(docs["text"].cast("binary"), (F.col("_at_start") + 1).cast("int"), F.expr(f"int(_at_shape div {length}) + {length}")).alias("bytes"))
     whole = kinds.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("first"), F.expr(f"shape div {length}").alias("last"))
     repeated = whole.union(_sorted_runs(slices, length))
     marks = (
         runs.select("doc_id", "digest", "start", "anchor", "content").join(repeated, ["anchor", "content"])
-        .groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_of"))
         .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + length).alias("b"))).alias("_marks"))
     )
-    marked = plain.join(marks, plain["doc_id"].eqNullSafe(marks["_id"]) & (text_digest(plain["text"]) == marks["_digest"]), "left")
-
+    marked = docs.join(marks, in_row("_id", "_of"), "left")
     columns = plain.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +282,7 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
                 [*columns, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     added = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string").fields
-    return marked.select(*(plain[c] for c in plain.columns), "_marks").mapInArrow(cut, StructType(plain.schema.fields + added))
+    return marked.select(*(docs[c] for c in columns), "_marks").mapInArrow(cut, StructType(plain.schema.fields + added))
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
