@@ -53,9 +53,10 @@ class Transducer:
     def _merge(self, parts: list[str]) -> list[str]:
         """Plain merging, lowest rank first, of a few tokens' symbols."""
         while len(parts) > 1:
-            best = min(zip(parts, parts[1:], strict=False), key=lambda p: self.rank.get(p, len(self.rank)))
-            if best not in self.rank:
+            ranked = [(self.rank[pair], pair) for pair in zip(parts, parts[1:], strict=False) if pair in self.rank]
+            if not ranked:
                 break
+            best = min(ranked)[1]
             merged, i = [], 0
             while i < len(parts):
                 joined = tuple(parts[i : i + 2]) == best
@@ -72,12 +73,17 @@ class Transducer:
                 self.apart = {}
             text = token.removesuffix(WORD_END)
             parts = [*before, *text[:-1], text[-1] + token[len(text) :]]
-            known = self.apart[before, token] = self._merge(parts) == ([before, token] if before else [token])
+            known = (before, token) not in self.rank and self._merge(parts) == ([before, token] if before else [token])
+            self.apart[before, token] = known
         return known
 
     def _ending(self, word: str, end: int, suffix: str, base: int, tokens: dict[int, str]) -> str:
         """The token that ends the prefix, given those that end shorter ones; ``word`` starts at ``base``."""
-        for start in range(max(base, end - self.lookahead), end):
+        # Only one token can be right; most often it is the last one grown by a symbol, or a short one.
+        grown = end - 1 - len(tokens[end - 1])
+        for start in (grown, *range(end - 1, max(base, end - self.lookahead) - 1, -1)):
+            if start < base:
+                continue
             token = word[start - base : end - base] + suffix
             if token in self.vocabulary and start in tokens and self._stay_apart(tokens[start], token):
                 return token

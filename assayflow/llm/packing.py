@@ -34,15 +34,27 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
+        self.parting = special[-1] if special else None
         self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(self.ids) > CACHED_WORDS:
             self.ids = {}
-        new = list(set().union(*split) - self.ids.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        new = set().union(*split) - self.ids.keys()
+        # One call for all new words: a special token between them, which no other word holds, parts them again.
+        plain = [w for w in new if self.parting is not None and self.parting[0] not in w]
+        if plain:
+            text, mark = self.parting
+            ids = np.array(self.tokenizer.encode(text.join(plain), add_special_tokens=False).ids, "<u4")
+            ends = [*np.flatnonzero(ids == mark).tolist(), len(ids)]
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(plain, ends, strict=True):
+                self.ids[word] = raw[4 * start : 4 * end]
+                start = end + 1
+        for word in new - self.ids.keys():
+            self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
 
 

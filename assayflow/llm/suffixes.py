@@ -237,7 +237,7 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     docs = plain.withColumn("_digest", text_digest(F.col("text")))
     found = _runs(docs, length)
     # Few anchors occur twice.  Finding the runs again costs less than keeping them all.
-    recurring = (
+    recurring = settled(
         found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") < F.max("content")).alias("varied"))
         .where("n > 1").drop("n")
     )
