@@ -10,6 +10,7 @@ a common key.  Pairs at the similarity limit differ in more components with prob
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from assayflow.llm.graph import components
 from assayflow.llm.textarrays import LOWER_CODES, mix, range_hash, text_blocks
 
 CHUNKS, CHUNK_SIZE = 8, 6
+BLOCK = 256  # documents compared with as many others in one task
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 63, CHUNKS * CHUNK_SIZE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -72,21 +74,79 @@ def _signatures(documents: DataFrame, width: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, content binary, keys array<long>")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every left with every right set."""
+    if len(left) * len(right) <= 16:
+        return np.array([[len(np.intersect1d(x, y, assume_unique=True)) for y in right] for x in left])
+    values, code = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    sets = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in [*left, *right]])
+    counts = np.zeros((len(left), len(right)), np.float32)
+    slab = 4096  # columns at once, so that long texts don't need more memory
+    order = np.argsort(code, kind="stable")
+    sets, code = sets[order], code[order]
+    for start in range(0, len(values), slab):
+        at = slice(*np.searchsorted(code, (start, start + slab)))
+        held = np.zeros((len(left) + len(right), slab), np.float32)
+        held[sets[at], code[at] - start] = 1
+        counts += held[: len(left)] @ held[len(left) :].T
+    return counts.astype(np.int64)
+
+
+def spanning_links(ids: list[int], pairs: np.ndarray) -> list[tuple[int, int]]:
+    """A subset of the linked positions that joins up the same documents, as ids."""
+    root = list(range(len(ids)))
+
+    def top(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    out = []
+    for x, y in pairs.tolist():
+        a, b = top(x), top(y)
+        if a != b:
+            root[a] = b
+            out.append((ids[x], ids[y]))
+    return out
+
+
+def _confirmed(families: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that join up what full shingle sets link within each family (node, component).
+
+    A family is dealt into blocks of about BLOCK documents, and each pair of blocks is compared
+    in one task, which returns fewer links than it has documents.
+    """
+    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    members = (
+        families.join(sizes, "component").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "node")
+    )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            left = [s for sets in shingle_sets(batch.column(2), width) for s in sets]
-            right = [s for sets in shingle_sets(batch.column(3), width) for s in sets]
-            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)])
-            total = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)])
-            linked = pa.array(100 * both >= percent * (total - both), pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(linked)
+            sets = (s for part in shingle_sets(batch.column(5), width) for s in part)
+            yield from zip(*(c.to_pylist() for c in batch.columns[:5]), sets, strict=True)
 
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, x, y), group in groupby(rows(batches), key=lambda r: r[:3]):
+            group = list(group)
+            left = [r for r in group if r[3] == x]
+            right = [r for r in group if r[3] == y]
+            if not left or not right:
+                continue
+            both = shared_counts([r[5] for r in left], [r[5] for r in right])
+            total = np.add.outer([len(r[5]) for r in left], [len(r[5]) for r in right])
+            linked = np.argwhere(100 * both >= percent * (total - both))
+            links = spanning_links([r[4] for r in left + right], linked + [0, 0 if x == y else len(left)])
+            yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    keys = ["component", "x", "y"]
+    return (
+        texts.join(members, texts["doc_id"] == members["node"]).select(*keys, "own", "node", "text")
+        .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+    )
 
 
 def link_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -109,24 +169,10 @@ def link_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
         .select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     )
     shared = posted.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
-    met = settled(posted.join(shared, "key"))
-    texts = documents.select("doc_id", "text")
-    # First every document of a key with the key's smallest id: this joins most groups up.
-    tried = settled(met.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
-    links = settled(_confirmed(tried, texts, width, percent))
-    joined = components(links)
-    # Then all documents of a key that aren't joined yet, each pair of groups on its own.
-    grouped = met.join(joined, met["id"] == joined["node"], "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    left = settled(grouped.join(apart, "key"))
-    right = left.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    rest = (
-        left.join(right, "key").where("component < other_component")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    reached = components(joined.select(F.col("component").alias("a"), F.col("node").alias("b")).union(
-        _confirmed(rest, texts, width, percent)))
+    # Documents that meet under keys, directly or through others, form a family.
+    met = components(posted.join(shared, "key").where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    families = settled(met.union(met.select(F.col("component").alias("node"), "component").distinct()))
+    reached = components(_confirmed(families, documents.select("doc_id", "text"), width, percent))
     by_class = (
         classes.join(reached, F.col("first_id") == F.col("node"), "left")
         .select("content", F.coalesce("component", "first_id").alias("component_id"))
