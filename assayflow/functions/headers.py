@@ -11,20 +11,20 @@ import re
 
 from pyspark.sql import DataFrame
 
-_PARENTHESISED = re.compile(r"\(.*?\)")
-_NON_WORD = re.compile(r"[^\w]")
-_UNDERSCORES = re.compile(r"_+")
+_WORD = re.compile(r"[^\W_]+")
 
 
 def clean_column_name(name: str) -> str:
-    """Strip, lower-case, drop shortest ``(...)`` spans, non-word characters to ``_``,
-    collapse runs of ``_`` and strip them at both ends.  Applying it twice changes nothing.
+    """The name's words in lower case, joined by ``_``; remarks in parentheses are left out.
+
+    >>> clean_column_name(" Sample Quality (0-1) ")
+    'sample_quality'
     """
-    name = name.strip().lower()
-    name = _PARENTHESISED.sub("", name)
-    name = _NON_WORD.sub("_", name)
-    name = _UNDERSCORES.sub("_", name)
-    return name.strip("_")
+    opening = name.find("(")
+    closing = name.find(")", opening)
+    if 0 <= opening < closing:
+        return clean_column_name(name[:opening] + name[closing + 1 :])
+    return "_".join(_WORD.findall(name.lower()))
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

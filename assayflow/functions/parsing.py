@@ -48,9 +48,16 @@ def is_decimal_text(col: Column | str) -> Column:
 
 
 def parse_decimal(col: Column | str) -> Column:
-    """The text parsed as a double after stripping white space; NULL for anything else."""
+    """The text parsed as a finite double after stripping white space; NULL for anything else."""
     stripped = strip_space(col)
-    return F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
+    number = stripped.try_cast("double")
+    return F.when(stripped.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
+
+
+def parse_whole_number(col: Column | str) -> Column:
+    """The text as a bigint if it is a whole number (``7`` or ``7.0``); NULL for anything else."""
+    stripped = strip_space(col)
+    return F.when(stripped.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.substring_index(stripped, ".", 1).try_cast("bigint"))
 
 
 def parse_run_date(col: Column | str) -> Column:

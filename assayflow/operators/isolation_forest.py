@@ -62,9 +62,8 @@ def average_path_length(k: np.ndarray | float) -> np.ndarray:
     """c(k): mean path length of an unsuccessful search in a binary tree of k points."""
     k = np.asarray(k, dtype=float)
     out = np.zeros_like(k)
-    big = k > 2
+    big = k > 1
     out[big] = 2.0 * (np.log(k[big] - 1.0) + EULER_GAMMA) - 2.0 * (k[big] - 1.0) / k[big]
-    out[k == 2] = 1.0
     return out
 
 
@@ -253,12 +252,33 @@ class FittedForest:
     params: ForestParams
 
 
+def exact_quantile(df: DataFrame, value: str, share: float, accuracy: int) -> float | None:
+    """The quantile with linear interpolation between neighbouring values; None without values.
+
+    A sketch, whose rank error is at most 1 / accuracy, brackets the wanted rank; rows below the
+    bracket are counted and only the few distinct values inside it are ranked on the driver.
+    """
+    margin = 2.0 / accuracy
+    bracket = F.percentile_approx(value, F.array(F.lit(max(0.0, share - margin)), F.lit(min(1.0, share + margin))), accuracy)
+    n, bounds = df.agg(F.count(value), bracket).first()
+    if not n:
+        return None
+    low, high = bounds
+    below = df.where(F.col(value) < low).count()
+    inside = df.where(F.col(value).between(low, high)).groupBy(value).count().collect()
+    values = np.array(sorted((r[value], r["count"]) for r in inside))
+    last_rank = below + np.cumsum(values[:, 1]) - 1
+    position = share * (n - 1)
+    first, second = (values[np.searchsorted(last_rank, rank), 0] for rank in (np.floor(position), min(np.ceil(position), last_rank[-1])))
+    return float(first + (second - first) * (position - np.floor(position)))
+
+
 def fit_and_score(df: DataFrame, key: str, features: Sequence[str] | None = None,
                   params: ForestParams = ForestParams()) -> tuple[FittedForest, DataFrame]:
     """Fit a forest to ``df`` and score its rows: (fitted forest, checkpointed (key, score)).
 
     ``features`` defaults to every numeric column; NULLs count as 0.  Scores are written
-    once to the checkpoint folder; the cut-off is their approximate ``1 - contamination``
+    once to the checkpoint folder; the cut-off is their exact ``1 - contamination``
     quantile (None with fewer than two rows, when nothing is flagged).
     """
     features = tuple(features) if features is not None else tuple(numeric_features(df, key))
@@ -272,7 +292,7 @@ def fit_and_score(df: DataFrame, key: str, features: Sequence[str] | None = None
                              params).checkpoint(eager=True)
     cut = None
     if m >= 2:
-        cut = scored.agg(F.percentile_approx("score", 1.0 - params.contamination, params.quantile_accuracy)).scalar()
+        cut = exact_quantile(scored, "score", 1.0 - params.contamination, params.quantile_accuracy)
     return FittedForest(node_table, m, features, cut, params), scored
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assayflow.functions.headers import normalize_columns
 from assayflow.functions.missing import null_tokens
+from assayflow.functions.parsing import parse_whole_number
 from assayflow.operators.clean import dedupe_rows, drop_null_keys, extract_rows
 from assayflow.sources.files import load_dataset, read_table
 
@@ -71,13 +73,10 @@ class RawTables:
     results: DataFrame
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+def read_raw_tables(spark: SparkSession, data_dir: str,
+                    names: tuple[str, str, str] = (PROJECTS_TABLE, REGISTRATIONS_TABLE, RESULTS_TABLE)) -> RawTables:
     """Read the three exports of a data folder as Parquet tables."""
-    return RawTables(
-        projects=read_table(spark, data_dir, PROJECTS_TABLE),
-        registrations=read_table(spark, data_dir, REGISTRATIONS_TABLE),
-        results=read_table(spark, data_dir, RESULTS_TABLE),
-    )
+    return RawTables(*(read_table(spark, data_dir, name) for name in names))
 
 
 def prepare_projects_frame(projects: DataFrame) -> DataFrame:
@@ -126,13 +125,33 @@ def extract_table(spark: SparkSession, path: str, required: tuple[str, ...] | No
 
 
 def extract_csv_exports(spark: SparkSession, projects_csv: str, subjects_csv: str, samples_csv: str) -> RawTables:
-    """The three exports read from headed CSV files, headers normalized, ids typed as bigint."""
-    ids = {"sample_id": "bigint", "subject_id": "bigint"}
-    return RawTables(
-        projects=normalize_columns(load_dataset(spark, projects_csv)),
-        registrations=normalize_columns(load_dataset(spark, subjects_csv, ids)),
-        results=normalize_columns(load_dataset(spark, samples_csv, {"sample_id": "bigint"})),
-    )
+    """The three exports read from headed CSV files, headers normalized, all columns text."""
+    return RawTables(*(normalize_columns(load_dataset(spark, path)) for path in (projects_csv, subjects_csv, samples_csv)))
+
+
+def with_typed_ids(exports: RawTables) -> RawTables:
+    """Text exports with their ids as bigint; ids that are no whole numbers become NULL."""
+    typed = lambda df: df.withColumns({c: parse_whole_number(c) for c in ("sample_id", "subject_id") if c in df.columns})
+    return RawTables(exports.projects, typed(exports.registrations), typed(exports.results))
+
+
+def damaged_id_cases_frame(exports: RawTables) -> DataFrame:
+    """Ids of text exports that are present but no whole numbers.
+
+    One row per export, column and failure_case (the text), with the extracted rows that hold it.
+    """
+    cases = None
+    for name, rows in ((REGISTRATIONS_TABLE, extract_registrations_frame(exports.registrations)),
+                       (RESULTS_TABLE, extract_results_frame(exports.results))):
+        ids = [c for c in ("sample_id", "subject_id") if c in rows.columns]
+        found = rows.select(F.explode(F.array(*(
+            F.struct(F.lit(c).alias("column"), F.when(parse_whole_number(c).isNull(), F.col(c)).alias("failure_case")) for c in ids))).alias("id"))
+        counted = (
+            found.where("id.failure_case is not null").groupBy("id.column", "id.failure_case").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("export"), "column", "failure_case", "rows")
+        )
+        cases = counted if cases is None else cases.union(counted)
+    return cases
 
 
 def extract_projects(spark: SparkSession, data_dir: str) -> DataFrame:

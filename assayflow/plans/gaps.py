@@ -17,6 +17,11 @@ from assayflow.plans.extract import (
     EXTRACT_PROJECTS_SQL,
     EXTRACT_SAMPLE_RESULTS_SQL,
     EXTRACT_SUBJECT_SAMPLES_SQL,
+    extract_registrations_frame,
+    extract_results_frame,
+    prepare_registrations_frame,
+    prepare_results_frame,
+    read_raw_tables,
 )
 from assayflow.plans.merge import (
     JOINED_CTE_SQL,
@@ -38,14 +43,14 @@ def unregistered_results_frame(results: DataFrame, registrations: DataFrame) ->
 
 def pending_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered samples that have no run result."""
-    ex = extracted_tables(spark, data_dir)
-    return pending_samples_frame(ex.registrations, ex.results)
+    raw = read_raw_tables(spark, data_dir)
+    return pending_samples_frame(extract_registrations_frame(raw.registrations), prepare_results_frame(raw.results))
 
 
 def unregistered_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run results whose sample was never registered."""
-    ex = extracted_tables(spark, data_dir)
-    return unregistered_results_frame(ex.results, ex.registrations)
+    raw = read_raw_tables(spark, data_dir)
+    return unregistered_results_frame(extract_results_frame(raw.results), prepare_registrations_frame(raw.registrations))
 
 
 def _fold(col: str) -> Column:

@@ -49,17 +49,13 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def distinct_feed(stream: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def distinct_feed(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies (same delivery_id) across micro-batches.
 
-    By default every delivery_id seen is kept in the state store, which is exact whatever
-    the arrival order.  With ``dedupe_within`` (for example ``"7 days"``) state is evicted
-    once the event-time watermark on ``delivered_at`` passes, bounding it; copies are
-    identical, so they share ``delivered_at``.
+    Every delivery_id seen stays in the state store, so a message counts once and none is
+    lost, however late it arrives.
     """
-    if dedupe_within is None:
-        return stream.dropDuplicates(["delivery_id"])
-    return stream.withWatermark("delivered_at", dedupe_within).dropDuplicatesWithinWatermark(["delivery_id"])
+    return stream.dropDuplicates(["delivery_id"])
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:

@@ -80,10 +80,9 @@ class StreamPaths:
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """Source pacing and dedupe horizon shared by the jobs."""
+    """Source pacing shared by the jobs."""
 
     max_files_per_trigger: int | None = None
-    dedupe_within: str | None = None
 
 
 def _feed_path(data_dir: str) -> str:
@@ -91,7 +90,7 @@ def _feed_path(data_dir: str) -> str:
 
 
 def _stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
-    return distinct_feed(read_feed_stream(spark, source, options.max_files_per_trigger), options.dedupe_within)
+    return distinct_feed(read_feed_stream(spark, source, options.max_files_per_trigger))
 
 
 # --- raw ingestion ----------------------------------------------------------------------------

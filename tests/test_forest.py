@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from assayflow.operators.isolation_forest import ForestParams, average_path_length, isolation_forest
+from assayflow.operators.isolation_forest import ForestParams, average_path_length, exact_quantile, isolation_forest
 from assayflow.plans.anomaly import anomaly_count_by_cohort, isolation_forest_flags, quality_report
 
 
@@ -23,7 +24,7 @@ def planted(spark):
 
 def test_average_path_length():
     assert average_path_length(np.array([1.0, 2.0]))[0] == 0.0
-    assert average_path_length(np.array([2.0]))[0] == 1.0
+    assert average_path_length(np.array([2.0]))[0] == pytest.approx(0.1544, abs=1e-4)
     assert average_path_length(np.array([256.0]))[0] == pytest.approx(
         2 * (np.log(255) + 0.5772156649) - 2 * 255 / 256)
 
@@ -68,3 +69,11 @@ def test_quality_report_rows(spark, sf_dir):
     assert metrics == {"missing", "duplicate_rows", "anomalous_rows"}
     dup = [r for r in rows if r["metric"] == "duplicate_rows"][0]
     assert dup["value"] == 0 and dup["column"] is None
+
+
+def test_quantile_is_exact_whatever_the_partitioning(spark):
+    values = np.random.default_rng(2).normal(size=120_000)
+    table = spark.createDataFrame(pd.DataFrame({"score": values}))
+    cuts = {exact_quantile(table.repartition(n), "score", 0.95, 10_000) for n in (1, 3, 16)}
+    assert len(cuts) == 1 and cuts.pop() == pytest.approx(np.quantile(values, 0.95), abs=1e-12)
+    assert exact_quantile(table.limit(0), "score", 0.95, 10_000) is None

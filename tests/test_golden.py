@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 
 import pytest
 
@@ -192,3 +193,28 @@ def test_batch_job_from_csv_files(spark, exports, tmp_out):
     merged = run_sample_batch_csv(spark, exports["projects"], exports["subjects"], exports["samples"], out)
     assert _ids(merged) == [1, 2, 3, 4, 5]
     assert merged.columns[:2] == ["sample_id", "cancer_detected"]
+
+
+@pytest.mark.parametrize(("old", "new", "error"), [
+    ("3,Yes,1,", "3,Yes,1.01,", ContractViolationError),
+    ("3,Yes,1,", "3,Yes,0.1,0.9,0.5,Finished,,2024-01-05\n3,Yes,1,", KeyViolationError),
+])
+def test_failing_rerun_leaves_no_rows_of_the_good_run(spark, exports, tmp_out, old, new, error):
+    out = os.path.join(tmp_out, "out")
+    run_sample_batch_from(spark, _extracted(spark, exports), out)
+    assert spark.read.parquet(os.path.join(out, MERGED_OUTPUT)).count() == 5
+    again = tempfile.mkdtemp(prefix="assayflow-test-bad-")
+    with pytest.raises(error):
+        run_sample_batch_from(spark, _extracted(spark, write_exports(again, samples=_with(SAMPLES_CSV, old, new))), out)
+    assert spark.read.parquet(os.path.join(out, MERGED_OUTPUT)).count() == 0
+    assert scan_csv(spark, os.path.join(out, SUMMARY_OUTPUT)).count() == 0
+    assert os.path.exists(os.path.join(out, FAILURES_OUTPUT))
+
+
+def test_damaged_id_in_a_csv_fails_the_job(spark, tmp_out):
+    paths = write_exports(tmp_out, samples=_with(SAMPLES_CSV, "5,No,0,", "X5,No,0,"))
+    out = os.path.join(tmp_out, "out")
+    with pytest.raises(ContractViolationError, match="sample_run_results.sample_id 'X5'"):
+        run_sample_batch_csv(spark, paths["projects"], paths["subjects"], paths["samples"], out)
+    case = scan_csv(spark, os.path.join(out, FAILURES_OUTPUT)).collect()
+    assert [(r["column"], r["failure_case"]) for r in case] == [("sample_id", "X5")]

@@ -207,3 +207,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
                         results=ex.results.repartition(5))
     again = sorted(map(tuple, cohort_summary_frame(clean_frame(joined_frame(shuffled))).collect()))
     assert base == again
+
+
+def test_overflowing_numbers_are_null(spark):
+    df = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",)], "x string")
+    assert [r[0] for r in df.select(parse_decimal("x")).collect()] == [None, None, 1000.0]

@@ -150,11 +150,13 @@ def test_stream_scoring_scores_each_delivery_once(spark, tmp_out):
     assert set(out.columns) == {"delivery_id", "score", "sample_id", "is_anomaly"}
 
 
-def test_bounded_dedupe_state_gives_the_same_rows_for_timely_copies(spark, tmp_out):
-    staged, feed = _feed_folder(spark, tmp_out, FILES)
-    for i in range(len(FILES)):
+def test_message_far_older_than_the_newest_one_survives(spark, tmp_out):
+    old = [(8, _t(-80_000), "lab-a/run_0.csv", 12, "No", "0.3", "0.9", "0.5", "Finished", None, "2015-01-02")]
+    files = [*FILES, old]
+    staged, feed = _feed_folder(spark, tmp_out, files)
+    seen = set()
+    for i in range(len(files)):
         _publish(staged, feed, i)
-    exact = run_ingest(spark, feed, StreamPaths(os.path.join(tmp_out, "exact")), StreamOptions(1))
-    bounded = run_ingest(spark, feed, StreamPaths(os.path.join(tmp_out, "bounded")),
-                         StreamOptions(1, dedupe_within="30 days"))
-    assert _rows(exact, "delivery_id", "sample_id") == _rows(bounded, "delivery_id", "sample_id")
+        seen |= {row[0] for row in files[i]}
+        out = run_ingest(spark, feed, StreamPaths(os.path.join(tmp_out, "j")), StreamOptions(1))
+        assert {r["delivery_id"] for r in out.collect()} == seen
