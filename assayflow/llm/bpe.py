@@ -26,6 +26,7 @@ from assayflow.llm.common import read_table
 
 WORD_END = "</w>"
 CACHED_WORDS = 300_000
+CACHED_PREFIXES, PREFIX_SYMBOLS = 500_000, 32
 SLICE_CHARS = 1 << 20
 SPACE = r"\t-\r \x85\xa0  -     　"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
@@ -42,13 +43,14 @@ SYMBOLS = str.maketrans(dict(enumerate(byte_symbols())))
 
 
 class Transducer:
-    """Encodes words by a merge list; ids and pair checks are kept between words."""
+    """Encodes words by a merge list; pair checks and the tokens that end short prefixes are kept between words."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         self.vocabulary = vocabulary
         self.rank = {pair: i for i, pair in reversed(list(enumerate(merges)))}
         self.lookahead = max((len((a + b).removesuffix(WORD_END)) for a, b in merges), default=1)
         self.apart: dict[tuple[str, str], bool] = {}
+        self.endings: dict[str, str] = {}
 
     def _merge(self, parts: list[str]) -> list[str]:
         """Plain merging, lowest rank first, of a few tokens' symbols."""
@@ -97,7 +99,14 @@ class Transducer:
             if waiting is not None:
                 held += waiting
                 end += 1
-                tokens[end] = self._ending(held, end, "", base, tokens)
+                token = None if base else self.endings.get(held)
+                if token is None:
+                    token = self._ending(held, end, "", base, tokens)
+                    if end <= PREFIX_SYMBOLS:
+                        if len(self.endings) >= CACHED_PREFIXES:
+                            self.endings = {}
+                        self.endings[held] = token
+                tokens[end] = token
                 if end - base > 4 * self.lookahead:
                     open_ends = set(range(end - self.lookahead + 1, end + 1))
                     while len(open_ends) > 1:

@@ -38,6 +38,10 @@ class WordTokenizer:
         self.parting = special[-1] if special else None
         self.ids: dict[str, bytes] = {}
 
+    def _encode(self, text: str) -> list[int]:
+        """Ids of one text, by the call that leaves out the tokens' places in it."""
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(self.ids) > CACHED_WORDS:
@@ -47,14 +51,14 @@ class WordTokenizer:
         plain = [w for w in new if self.parting is not None and self.parting[0] not in w]
         if plain:
             text, mark = self.parting
-            ids = np.array(self.tokenizer.encode(text.join(plain), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self._encode(text.join(plain)), "<u4")
             ends = [*np.flatnonzero(ids == mark).tolist(), len(ids)]
             raw, start = ids.tobytes(), 0
             for word, end in zip(plain, ends, strict=True):
                 self.ids[word] = raw[4 * start : 4 * end]
                 start = end + 1
         for word in new - self.ids.keys():
-            self.ids[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            self.ids[word] = np.array(self._encode(word), "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
 
 
