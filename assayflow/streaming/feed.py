@@ -89,13 +89,6 @@ def read_appended(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return _batches(spark, root, schema).drop(BATCH_COLUMN)
 
 
-def read_last_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows written by the latest batch of a table that each batch rewrites whole."""
-    rows = _batches(spark, root, schema)
-    last = rows.agg(F.max(BATCH_COLUMN)).scalar()
-    return rows.filter(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN)
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``trigger(availableNow=True)`` to drain its input."""
     query.awaitTermination()

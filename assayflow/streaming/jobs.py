@@ -49,13 +49,13 @@ from assayflow.plans.merge import (
 )
 from assayflow.plans.summaries import cohort_summary_frame
 from assayflow.session import fresh_work_dir
+from assayflow.sources.versions import write_version
 from assayflow.streaming.feed import (
     FEED_SCHEMA,
     batch_writer,
     distinct_feed,
     read_appended,
     read_feed_stream,
-    read_last_batch,
     read_latest,
     run_available,
 )
@@ -321,61 +321,26 @@ def stream_quarantine_deliveries(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- cohort summary from the feed -------------------------------------------------------------
 
-SUMMARY_SCHEMA = StructType([
-    *[StructField(c, StringType(), True) for c in
-      ("project_name", "study_name", "study_cohort_name", "project_code", "study_code", "study_cohort_code")],
-    StructField("samples_detected", LongType(), True),
-    StructField("sample_with_status_finished", LongType(), True),
-    StructField("finished_pct", DoubleType(), True),
-    StructField("lowest_detection_value", DoubleType(), True),
-])
-# Joined rows before parsing: identifiers as longs, every other column as delivered text.
-JOINED_SCHEMA = StructType([
-    StructField(c, LongType() if c in ("sample_id", "subject_id") else StringType(), True) for c in MERGED_COLUMNS
-])
-
-
 def run_cohort_summary(spark: SparkSession, source: str, extracted: Extracted, paths: StreamPaths,
                        options: StreamOptions = StreamOptions()) -> DataFrame:
-    """Keep the cohort summary current from the feed, using each sample's newest delivery.
+    """Bring the cohort summary up to date with the feed, using each sample's newest delivery.
 
-    The stream is joined with the static registrations (inner, on sample_id) and registry
-    (left, on the cohort key), both checkpointed once and checked for repeated keys.  Per
-    sample the newest joined version is kept in state; each micro-batch upserts the changed
-    samples into the current table and rewrites the summary from it.
+    The stream keeps the current result of every sample, registered or not.  Once a run has
+    consumed its input, these are joined with the registrations (inner, on sample_id) and the
+    registry (left, on the cohort key), and the summary is written as a new version.  A sample
+    registered after its delivery thus counts from the next run on.
     """
-    # The feed's current table has one row per sample by construction, so only the static
-    # sides need their keys checked; they are checkpointed first and checked once.
     registrations = extracted.registrations.checkpoint(eager=True)
     registry = extracted.projects.checkpoint(eager=True)
     assert_unique(registrations, ["sample_id"], "subject_samples")
     assert_unique(registry, list(COHORT_KEY), "projects")
-    current = current_version_stream(_stream(spark, source, options)).drop("versions")
-    joined = join_many_to_one(
-        current.drop("delivery_id", "delivered_at", "source_file").join(registrations, "sample_id"),
-        registry, list(COHORT_KEY), DEFAULT_BROADCAST_ROWS,
-    ).select(*MERGED_COLUMNS)
-    current_root, summary_root = paths.table("current_joined"), paths.table("cohort_summary")
-    write_current, write_summary = batch_writer(current_root), batch_writer(summary_root)
-
-    def upsert_and_summarise(batch: DataFrame, batch_id: int) -> None:
-        write_current(batch, batch_id)
-        rows = read_latest(spark, current_root, ["sample_id"], JOINED_SCHEMA)
-        merged = rows.filter(F.col("project_name").isNotNull()).select(
-            *[parse_decimal(c).alias(c) if c in MEASURES
-              else repair_status(c).alias(c) if c == "sample_status" else F.col(c) for c in MERGED_COLUMNS]
-        )
-        write_summary(cohort_summary_frame(merged, with_position=False).coalesce(1), batch_id)
-
-    query = (
-        joined.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint())
-        .foreachBatch(upsert_and_summarise)
-        .trigger(availableNow=True)
-        .start()
+    current = run_latest_results(spark, source, paths, options).select("sample_id", *DELIVERY_TEXT_COLUMNS)
+    joined = join_many_to_one(current.join(registrations, "sample_id"), registry, list(COHORT_KEY), DEFAULT_BROADCAST_ROWS)
+    merged = joined.filter(F.col("project_name").isNotNull()).select(
+        *[parse_decimal(c).alias(c) if c in MEASURES
+          else repair_status(c).alias(c) if c == "sample_status" else F.col(c) for c in MERGED_COLUMNS]
     )
-    run_available(query)
-    return read_last_batch(spark, summary_root, SUMMARY_SCHEMA)
+    return write_version(cohort_summary_frame(merged, with_position=False), paths.table("cohort_summary"))
 
 
 def stream_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
