@@ -124,9 +124,11 @@ def extract_table(spark: SparkSession, path: str, required: tuple[str, ...] | No
     return extract_rows(null_tokens(normalize_columns(load_dataset(spark, path, types))), required)
 
 
-def extract_csv_exports(spark: SparkSession, projects_csv: str, subjects_csv: str, samples_csv: str) -> RawTables:
+def extract_csv_exports(spark: SparkSession, projects_csv: str, subjects_csv: str, samples_csv: str,
+                        multiline: bool = True) -> RawTables:
     """The three exports read from headed CSV files, headers normalized, all columns text."""
-    return RawTables(*(normalize_columns(load_dataset(spark, path)) for path in (projects_csv, subjects_csv, samples_csv)))
+    paths = (projects_csv, subjects_csv, samples_csv)
+    return RawTables(*(normalize_columns(load_dataset(spark, path, multiline=multiline)) for path in paths))
 
 
 def with_typed_ids(exports: RawTables) -> RawTables:

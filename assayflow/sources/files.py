@@ -84,15 +84,16 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_dataset(spark: SparkSession, path: str, types: Mapping[str, DataType | str] | None = None) -> DataFrame:
+def load_dataset(spark: SparkSession, path: str, types: Mapping[str, DataType | str] | None = None,
+                 multiline: bool = True) -> DataFrame:
     """Load a dataset by the lower-cased text after the last '.' of its path.
 
-    ``csv`` reads a headed CSV as :func:`scan_csv` does, ``parquet`` reads Parquet; any
-    other extension raises ValueError naming it.  No cleaning beyond that happens here.
+    ``csv`` reads a headed CSV as :func:`scan_csv` does, with its ``types`` and ``multiline``;
+    ``parquet`` reads Parquet; any other extension raises ValueError naming it.  No cleaning beyond that happens here.
     """
     extension = os.path.basename(path.rstrip("/")).rsplit(".", 1)[-1].lower() if "." in path else ""
     if extension == "csv":
-        return scan_csv(spark, path, types)
+        return scan_csv(spark, path, types, multiline)
     if extension == "parquet":
         return scan_parquet(spark, path)
     raise ValueError(f"unsupported file extension: {extension!r}")
