@@ -74,6 +74,11 @@ def parse_run_date(col: Column | str) -> Column:
     return F.coalesce(*parsed)
 
 
+def run_day(col: Column | str) -> Column:
+    """Calendar day of the run (UTC), NULL where the run date does not parse."""
+    return F.to_date(F.to_utc_timestamp(parse_run_date(col), F.current_timezone()))
+
+
 def run_month(col: Column | str) -> Column:
     """First day of the run's month as a date, NULL where the run date does not parse."""
     return F.to_date(F.date_trunc("month", F.to_utc_timestamp(parse_run_date(col), F.current_timezone())))

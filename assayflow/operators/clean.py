@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -28,25 +27,6 @@ def drop_null_keys(df: DataFrame, subset: Sequence[str] | None) -> DataFrame:
     return df.filter(present)
 
 
-def extract_rows(df: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
-    """Deduplicate whole rows, then drop rows missing a required column.
-
-    The null filter only looks at columns of the row, so Catalyst may run it before the
-    deduplicating aggregate; the result is the same either way.
-    """
-    return drop_null_keys(dedupe_rows(df), required)
-
-
-def select_numeric(df: DataFrame) -> DataFrame:
-    """Only the numeric columns of ``df``, identifiers included, in table order."""
-    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)])
-
-
-def fill_missing_numbers(df: DataFrame, value: float = 0) -> DataFrame:
-    """Replace NULL (and NaN) in numeric columns by ``value``."""
-    return df.na.fill(value)
-
-
 def flag_equals(col: Column | str, value: str) -> Column:
     """Boolean flag: True exactly when the column equals ``value``; NULL gives False."""
     c = F.col(col) if isinstance(col, str) else col

@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest right side, in rows, that a many-to-one lookup broadcasts to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 class KeyViolationError(ValueError):
     """A side declared unique repeats a key."""
@@ -85,19 +82,10 @@ def join_one_to_one(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     return left.join(right, list(on), "inner")
 
 
-def join_many_to_one(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def join_many_to_one(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join of a lookup table on ``on``: every left row kept, at most one match each.
 
-    When ``broadcast_rows`` is set, the right side is counted first and broadcast only if it
-    holds at most that many rows, so the broadcast size is checked, never assumed.  Above
-    the bound (or with ``broadcast_rows=None``) Spark plans a shuffle join and adaptive
-    execution chooses at run time.
+    Spark broadcasts the right side when its size in bytes, estimated or measured by adaptive
+    execution, is below the broadcast threshold, and joins by shuffle otherwise.
     """
-    if broadcast_rows is not None and right.count() <= broadcast_rows:
-        right = F.broadcast(right)
     return left.join(right, list(on), "left")

@@ -154,8 +154,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     return text_histogram(df, column)
 
 
-def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5,
-              broadcast_groups: int = 1_000_000) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5) -> DataFrame:
     """Box-plot numbers of ``value`` per ``by`` group, NULL values ignored.
 
     Quartiles use linear interpolation between order statistics (position p*(n-1)).
@@ -163,10 +162,8 @@ def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5,
     ``outliers`` counts values outside the whiskers.  The exact ``percentile`` aggregate
     keeps one (value, count) map per group, bounded by the number of distinct values.
 
-    The per-group quartiles are checkpointed and counted; when there are at most
-    ``broadcast_groups`` groups they are broadcast to the whisker pass, so a group holding a
-    large share of the rows is never shuffled into one task; above that bound the join is
-    left to Spark (adaptive execution splits skewed partitions).
+    The per-group quartiles join the rows again for the whisker pass: broadcast by Spark when
+    small, else by a shuffle that adaptive execution splits where a group is large.
     """
     present = df.select(by, value).filter(F.col(value).isNotNull())
     quartiles = present.groupBy(by).agg(
@@ -177,9 +174,7 @@ def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5,
         by, "n", "q1", "median", "q3",
         (F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    ).checkpoint(eager=True)
-    if fences.count() <= broadcast_groups:
-        fences = F.broadcast(fences)
+    )
     x = F.col(value)
     inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from assayflow.functions.headers import normalize_columns
 from assayflow.functions.missing import null_tokens
 from assayflow.functions.parsing import parse_whole_number
-from assayflow.operators.clean import dedupe_rows, drop_null_keys, extract_rows
+from assayflow.operators.clean import dedupe_rows, drop_null_keys
 from assayflow.sources.files import load_dataset, read_table
 
 COHORT_KEY: tuple[str, ...] = ("project_code", "study_code", "study_cohort_code")
@@ -117,13 +117,6 @@ def extract_results_frame(results: DataFrame) -> DataFrame:
     return dedupe_rows(prepare_results_frame(results))
 
 
-def extract_table(spark: SparkSession, path: str, required: tuple[str, ...] | None = None,
-                  types: dict[str, str] | None = None) -> DataFrame:
-    """Read one export (CSV or Parquet, by extension), deduplicate whole rows, drop rows
-    missing a required column.  CSV tokens become NULL and ``types`` are applied by name."""
-    return extract_rows(null_tokens(normalize_columns(load_dataset(spark, path, types))), required)
-
-
 def extract_csv_exports(spark: SparkSession, projects_csv: str, subjects_csv: str, samples_csv: str,
                         multiline: bool = True) -> RawTables:
     """The three exports read from headed CSV files, headers normalized, all columns text."""

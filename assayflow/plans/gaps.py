@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.functions.parsing import strip_space
-from assayflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from assayflow.plans.extract import (
     COHORT_KEY,
     EXTRACT_PROJECTS_SQL,
@@ -57,8 +56,7 @@ def _fold(col: str) -> Column:
     return F.upper(strip_space(col))
 
 
-def cohort_key_near_misses_frame(registrations: DataFrame, projects: DataFrame,
-                                 broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def cohort_key_near_misses_frame(registrations: DataFrame, projects: DataFrame) -> DataFrame:
     """Registration keys without an exact registry match that match after trimming and upper-casing.
 
     Registrations are first counted per raw key (one row per distinct key), so the joins
@@ -67,8 +65,6 @@ def cohort_key_near_misses_frame(registrations: DataFrame, projects: DataFrame,
     keys = list(COHORT_KEY)
     per_key = registrations.groupBy(*keys).agg(F.count(F.lit(1)).alias("registrations"))
     registry = projects.select(*keys).distinct()
-    if broadcast_rows is not None and registry.count() <= broadcast_rows:
-        registry = F.broadcast(registry)
     unmatched = per_key.join(registry, keys, "left_anti")
     folded_registry = registry.select(
         *[F.col(k).alias(f"reg_{k}") for k in keys], *[_fold(k).alias(f"_f_{k}") for k in keys]

@@ -167,20 +167,17 @@ def guard_keys(df: DataFrame, ex: Extracted) -> DataFrame:
     return df.filter(guard)
 
 
-def joined_frame(ex: Extracted, broadcast_rows: int | None = None) -> DataFrame:
+def joined_frame(ex: Extracted) -> DataFrame:
     """Results paired with registrations, then left-matched to the registry; values as extracted.
 
     Deduplicated sides are joined as they are, so repeated keys multiply rows (use
-    :func:`gated_joined_frame` for the checked join).  By default the registry side is left
-    to Spark: it is broadcast when its estimated or, under adaptive execution, measured size
-    is below the broadcast threshold, and joined by shuffle otherwise.  ``broadcast_rows``
-    counts it first and broadcasts it only below that many rows.
+    :func:`gated_joined_frame` for the checked join).
     """
     paired = join_one_to_one(ex.results, ex.registrations, ["sample_id"])
-    return join_many_to_one(paired, ex.projects, list(COHORT_KEY), broadcast_rows).select(*MERGED_COLUMNS)
+    return join_many_to_one(paired, ex.projects, list(COHORT_KEY)).select(*MERGED_COLUMNS)
 
 
-def gated_joined_frame(ex: Extracted, broadcast_rows: int | None = None) -> DataFrame:
+def gated_joined_frame(ex: Extracted) -> DataFrame:
     """The joined rows, failing when run if a side declared unique repeats a key.
 
     Each large side is aggregated once on ``sample_id`` (:func:`rows_by_key`): that single
@@ -196,7 +193,7 @@ def gated_joined_frame(ex: Extracted, broadcast_rows: int | None = None) -> Data
         registrations.filter(F.col(UNIQUE_FLAG)).drop(UNIQUE_FLAG),
         ["sample_id"],
     )
-    joined = join_many_to_one(paired, ex.projects, list(COHORT_KEY), broadcast_rows).select(*MERGED_COLUMNS)
+    joined = join_many_to_one(paired, ex.projects, list(COHORT_KEY)).select(*MERGED_COLUMNS)
     return guard_keys(joined, ex)
 
 
@@ -218,8 +215,12 @@ def invalid_status_frame(joined: DataFrame) -> DataFrame:
 
 def clean_frame(joined: DataFrame) -> DataFrame:
     """Kept rows with the status repaired and the three measures parsed as doubles."""
-    kept = kept_frame(joined)
-    return kept.select(
+    return clean_values(kept_frame(joined))
+
+
+def clean_values(joined: DataFrame) -> DataFrame:
+    """Joined rows with the status repaired and the three measures parsed as doubles."""
+    return joined.select(
         *[
             parse_decimal(c).alias(c) if c in MEASURE_COLUMNS
             else repair_status(c).alias(c) if c == "sample_status"
@@ -229,7 +230,7 @@ def clean_frame(joined: DataFrame) -> DataFrame:
     )
 
 
-def merged_from_extracted(ex: Extracted, broadcast_rows: int | None = None, eager_gate: bool = False) -> DataFrame:
+def merged_from_extracted(ex: Extracted, eager_gate: bool = False) -> DataFrame:
     """The lazy merged table of extracted exports, failing on repeated keys.
 
     With ``eager_gate`` the keys are checked at once (KeyViolationError); otherwise the
@@ -237,8 +238,8 @@ def merged_from_extracted(ex: Extracted, broadcast_rows: int | None = None, eage
     """
     if eager_gate:
         gate_keys(ex)
-        return clean_frame(joined_frame(ex, broadcast_rows))
-    return clean_frame(gated_joined_frame(ex, broadcast_rows))
+        return clean_frame(joined_frame(ex))
+    return clean_frame(gated_joined_frame(ex))
 
 
 def merged_table(spark: SparkSession, data_dir: str) -> DataFrame:

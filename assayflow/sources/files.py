@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from assayflow.functions.missing import null_tokens
+from assayflow.sources.inference import with_inferred_types
 from assayflow.sources.paths import exists
 
 # Options shared by reader and writer so that a written CSV reads back unchanged: quotes
@@ -85,15 +86,17 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_dataset(spark: SparkSession, path: str, types: Mapping[str, DataType | str] | None = None,
-                 multiline: bool = True) -> DataFrame:
+                 multiline: bool = True, infer_types: bool = False) -> DataFrame:
     """Load a dataset by the lower-cased text after the last '.' of its path.
 
-    ``csv`` reads a headed CSV as :func:`scan_csv` does, with its ``types`` and ``multiline``;
+    ``csv`` reads a headed CSV as :func:`scan_csv` does, with its ``types`` and ``multiline``
+    (``infer_types`` reads it once more to find the types of all columns from their values);
     ``parquet`` reads Parquet; any other extension raises ValueError naming it.  No cleaning beyond that happens here.
     """
     extension = os.path.basename(path.rstrip("/")).rsplit(".", 1)[-1].lower() if "." in path else ""
     if extension == "csv":
-        return scan_csv(spark, path, types, multiline)
+        df = scan_csv(spark, path, types, multiline)
+        return with_inferred_types(df) if infer_types else df
     if extension == "parquet":
         return scan_parquet(spark, path)
     raise ValueError(f"unsupported file extension: {extension!r}")

@@ -38,9 +38,10 @@ FEED_SCHEMA = StructType([
 BATCH_COLUMN = "batch_id"
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed files at ``path`` (a folder of Parquet files, or one file) with FEED_SCHEMA."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     schema: StructType = FEED_SCHEMA) -> DataFrame:
+    """Stream the files at ``path`` (a folder of Parquet files, or one file), the feed's by default."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):

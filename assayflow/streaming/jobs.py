@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 from assayflow.functions.missing import null_if_token
 from assayflow.functions.parsing import lab_of, parse_decimal, repair_status
 from assayflow.operators.isolation_forest import FittedForest, fit_and_score, score_rows
-from assayflow.operators.joins import DEFAULT_BROADCAST_ROWS, assert_unique, join_many_to_one
+from assayflow.operators.joins import assert_unique, join_many_to_one
 from assayflow.plans.deliveries import LATE_AFTER_HOURS, with_lag
 from assayflow.plans.extract import (
     COHORT_KEY,
@@ -268,16 +268,23 @@ CHECKED_SCHEMA = StructType([
     StructField("date_of_run", StringType(), True),
     StructField("failed_rules", ArrayType(StringType()), True),
     StructField("quarantined", BooleanType(), True),
+    *(StructField(f"delivered_{c}", StringType(), True) for c in MEASURES),
 ])
 
 
 def checked_deliveries(stream: DataFrame) -> DataFrame:
-    """Deliveries with tokens as NULL, measures parsed, status repaired and failed rule names."""
+    """Deliveries with tokens as NULL, measures parsed, status repaired and failed rule names.
+
+    The measures' text stays as ``delivered_<measure>``, to show what broke a rule.
+    """
+    delivered = [f"delivered_{c}" for c in MEASURES]
     cleaned = stream.select(
-        *[null_if_token(c).alias(c) if c in DELIVERY_TEXT_COLUMNS else F.col(c) for c in FEED_SCHEMA.fieldNames()]
+        *[null_if_token(c).alias(c) if c in DELIVERY_TEXT_COLUMNS else F.col(c) for c in FEED_SCHEMA.fieldNames()],
+        *[F.col(c).alias(d) for c, d in zip(MEASURES, delivered, strict=True)],
     ).select(
         *[parse_decimal(c).alias(c) if c in MEASURES
-          else repair_status(c).alias(c) if c == "sample_status" else F.col(c) for c in FEED_SCHEMA.fieldNames()]
+          else repair_status(c).alias(c) if c == "sample_status" else F.col(c) for c in FEED_SCHEMA.fieldNames()],
+        *delivered,
     )
     failed = F.array(*[F.when(cond(), F.lit(name)) for name, cond in QUARANTINE_RULES])
     rules = F.array_sort(F.filter(failed, lambda x: x.isNotNull()))
@@ -335,7 +342,7 @@ def run_cohort_summary(spark: SparkSession, source: str, extracted: Extracted, p
     assert_unique(registrations, ["sample_id"], "subject_samples")
     assert_unique(registry, list(COHORT_KEY), "projects")
     current = run_latest_results(spark, source, paths, options).select("sample_id", *DELIVERY_TEXT_COLUMNS)
-    joined = join_many_to_one(current.join(registrations, "sample_id"), registry, list(COHORT_KEY), DEFAULT_BROADCAST_ROWS)
+    joined = join_many_to_one(current.join(registrations, "sample_id"), registry, list(COHORT_KEY))
     merged = joined.filter(F.col("project_name").isNotNull()).select(
         *[parse_decimal(c).alias(c) if c in MEASURES
           else repair_status(c).alias(c) if c == "sample_status" else F.col(c) for c in MERGED_COLUMNS]
