@@ -55,7 +55,9 @@ def text_measures(block: TextBlock) -> dict[str, np.ndarray]:
     repeated = np.zeros(len(words), bool)
     if len(words) > 2:
         window = words[:-2] * np.uint64(3) ^ mix(words[1:-1] * np.uint64(5) ^ mix(words[2:] + owner[2:]))
-        again = _repeats(window) & (owner[:-2] == owner[2:])
+        whole = owner[:-2] == owner[2:]  # a window over two texts belongs to neither
+        again = np.zeros(len(window), bool)
+        again[whole] = _repeats(window[whole])
         for shift in range(3):
             repeated[shift : len(words) - 2 + shift] |= again
     totals = np.concatenate([[0], np.cumsum(repeated)])

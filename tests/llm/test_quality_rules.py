@@ -4,9 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from assayflow.llm.quality_rules import apply_quality_rules, binomial_tail, certified_cutoff, quality_rules
+from assayflow.llm.quality_rules import apply_quality_rules, binomial_tail, certified_cutoff, quality_rules, text_measures
+from assayflow.llm.textarrays import text_blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,6 +42,13 @@ def test_odd_rows(spark):
     assert apply_quality_rules(docs.limit(0), labels).count() == 0
 
 
+def test_windows_end_with_their_text():
+    """The words x y z stand once in the second text, and once more across the border."""
+    texts = ["q x y", "z a x y z", "z a x y z a x"]
+    (block,) = text_blocks(pa.array(texts))
+    assert text_measures(block)["n_repeat_words"].tolist() == [expected(t)[4] for t in texts]
+
+
 def test_binomial_tail_is_exact():
     assert binomial_tail(0, 100, 0.01) == pytest.approx(0.99**100)
     assert binomial_tail(3, 10, 0.5) == pytest.approx(176 / 1024)
