@@ -161,14 +161,15 @@ def pack_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int
     )
 
 
-def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most SEQUENCE_TOKENS tokens.
 
-    A null or empty text is its end token alone.  Repeated rows and rows without an id are
-    packed like any others; other columns are ignored.
+    With ``with_ids``, each piece carries its token ids: a sequence is the ids of its pieces in
+    the order of their offsets.  A null or empty text is its end token alone.  Repeated rows and
+    rows without an id are packed like any others; other columns are ignored.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(settled(token_pieces(documents, path)))
+    return pack_pieces(settled(token_pieces(documents, path, with_ids=with_ids)))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

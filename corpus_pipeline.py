@@ -51,8 +51,8 @@ def without_repeated_strings(spark: SparkSession, documents: DataFrame, data_dir
 
 
 def packed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return pack_documents(documents)
+    """Pack what is left into training sequences, token ids included."""
+    return pack_documents(documents, with_ids=True)
 
 
 STAGES = [
@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the whole documents table; returns the places of the packed pieces."""
+    """All stages over the whole documents table; returns the packed pieces: their token ids and places."""
     folder = fresh_work_dir(spark, "corpus")
     documents = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from assayflow.llm.packing import pack_documents, packed_sequences, plan_sequences, token_pieces
+from corpus_pipeline import packed
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR holds no tokenizer")
@@ -59,3 +60,17 @@ def test_odd_rows(spark):
     assert len({(r.sequence_id, r.offset) for r in got}) == len(got)
     assert token_pieces(table, PATH, with_ids=True).where("doc_id = 2").first().ids == [0]
     assert pack_documents(table.limit(0), PATH).count() == 0
+
+
+def test_packed_corpus_holds_every_token(spark, small_dir):
+    library = Tokenizer.from_file(PATH)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    sequences, texts = defaultdict(dict), defaultdict(dict)
+    for r in packed(spark, docs, small_dir).collect():
+        assert len(r.ids) == r.length
+        sequences[r.sequence_id][r.offset] = r.ids
+        texts[r.doc_id][r.start] = r.ids
+    joined = lambda parts: [i for at in sorted(parts) for i in parts[at]]
+    for d in docs.collect():
+        assert joined(texts[d.doc_id]) == [*library.encode(d.text or "", add_special_tokens=False).ids, 0]
+    assert all(len(joined(parts)) <= 2048 for parts in sequences.values())
