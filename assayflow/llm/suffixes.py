@@ -5,7 +5,8 @@ Sorting every suffix of a corpus would move many times its size.  Instead, each
 anchors, so a window can only repeat where an anchor does.  Neighbouring windows with one
 anchor form a run.  Runs that occur whole more than once are repeated throughout and need only
 counting; where an anchor stands in different runs, the suffixes at the anchor and the reversed
-texts before it are sorted, and their common prefixes tell which windows repeat.
+texts before it are sorted, and their common prefixes tell which windows repeat.  Anchors of too
+many runs for one task are settled by grouping parts of the runs instead.
 
 The sort is deep-shallow: multikey quicksort down to a shallow depth, then blind tries for
 groups whose common prefix is longer.
@@ -14,6 +15,7 @@ groups whose common prefix is longer.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -28,6 +30,7 @@ from assayflow.llm.textarrays import BLOCK_BYTES, BYTE_CODES, TextBlock, range_h
 
 GRAM = 32
 SHALLOW = 64
+SORTED_RUNS = 1000  # of one anchor, in one task
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -224,6 +227,50 @@ def _sorted_runs(runs: DataFrame, length: int) -> DataFrame:
         compare, "anchor long, content long, first long, last long")
 
 
+def _grouped_runs(runs: DataFrame, length: int) -> DataFrame:
+    """What ``_sorted_runs`` returns, for settled runs of anchors with any number of them.
+
+    A window's offset is its distance before the anchor.  Windows with offsets in one range share
+    the bytes of a core, so a run whose core is unlike all others repeats nothing there, and runs
+    that agree on all bytes of the range repeat all of it.  Windows are compared one by one only
+    where cores agree and the bytes around them don't.  Each comparison is a grouping by 64-bit
+    hashes within the anchor, so no task holds an anchor's runs.  Runs that are ``whole`` repeated
+    are compared with, but not returned.
+    """
+    step = math.isqrt(length)
+    some = lambda start, size: F.xxhash64(F.substring("bytes", F.expr(f"int({start} + 1)"), F.expr(f"int({size})")))
+    runs = runs.select("anchor", "content", "whole", "bytes", F.expr(f"shape % {length}").alias("place"), F.expr(f"shape div {length}").alias("more"))
+    part = ["anchor", "range", "core", "near", "far", "around"]
+    parts = (
+        runs.withColumn("range", F.explode(F.expr(f"sequence((place - more) div {step}, place div {step})")))
+        .withColumn("near", F.expr(f"greatest(place - more, range * {step})"))
+        .withColumn("far", F.expr(f"least(place, range * {step} + {step - 1})"))
+        .withColumn("core", some(f"place - range * {step}", length - step + 1))
+        .withColumn("around", some("place - far", f"{length} + far - near"))
+        .select(*part, "content", "whole", "place")
+    )
+    alike = parts.groupBy(part).agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("content"))
+    unclear = alike.groupBy("anchor", "range", "core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    windows = (
+        alike.join(unclear, ["anchor", "range", "core"], "left_semi").select("anchor", "content", "near", "far", "n")
+        .join(runs, ["anchor", "content"]).withColumn("offset", F.explode(F.sequence("near", "far")))
+        .select("anchor", "content", "whole", "n", "place", "offset", some("place - offset", length).alias("window"))
+    )
+    again = windows.groupBy("anchor", "offset", "window").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    single = windows.where("n = 1 and not whole").join(again, ["anchor", "offset", "window"], "left_semi")
+    ranges = parts.where("not whole").join(alike.where("n > 1").select(part), part, "left_semi")
+    starts = F.flatten(F.transform(F.collect_list(F.struct("first", "last")), lambda s: F.sequence(s["first"], s["last"])))
+    return (
+        single.selectExpr("anchor", "content", "place - offset as first", "place - offset as last")
+        .union(ranges.selectExpr("anchor", "content", "place - far as first", "place - near as last"))
+        .groupBy("anchor", "content").agg(starts.alias("starts"))
+        .select("anchor", "content", F.explode(F.arrays_zip(
+            F.expr("array_sort(array_except(starts, transform(starts, s -> s + 1)))").alias("first"),
+            F.expr("array_sort(array_except(starts, transform(starts, s -> s - 1)))").alias("last"))).alias("stretch"))
+        .select("anchor", "content", "stretch.first", "stretch.last")
+    )
+
+
 def cut_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
@@ -239,18 +286,24 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 400) -> DataFrame:
     # Few anchors occur twice.  Finding the runs again costs less than keeping them all.
     recurring = settled(
         found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") < F.max("content")).alias("varied"))
-        .where("n > 1").drop("n")
+        .where("n > 1").select("anchor", "varied", (F.col("varied") & (F.col("n") > SORTED_RUNS)).alias("crowded"))
     )
     runs = settled(found.join(recurring, "anchor"))
     where = ["doc_id", "digest", "start", "shape"]
-    kinds = runs.groupBy("anchor", "content", "varied").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in where))
-    wanted = kinds.where("varied").select("anchor", "content", *(F.col(c).alias(f"_at_{c}") for c in where))
+    kinds = runs.groupBy("anchor", "content", "varied", "crowded").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in where))
+    wanted = kinds.where("varied").select("anchor", "content", "crowded", (F.col("n") > 1).alias("whole"), *(F.col(c).alias(f"_at_{c}") for c in where))
     in_row = lambda doc_id, digest: docs["doc_id"].eqNullSafe(F.col(doc_id)) & (docs["_digest"] == F.col(digest))
     slices = docs.join(wanted, in_row("_at_doc_id", "_at_digest")).select(
-        "anchor", "content", F.col("_at_shape").alias("shape"),
+        "anchor", "content", "crowded", "whole", F.col("_at_shape").alias("shape"),
         F.substring(docs["text"].cast("binary"), (F.col("_at_start") + 1).cast("int"), F.expr(f"int(_at_shape div {length}) + {length}")).alias("bytes"))
     whole = kinds.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("first"), F.expr(f"shape div {length}").alias("last"))
-    repeated = whole.union(_sorted_runs(slices, length))
+    of_run = ["anchor", "content", "shape", "bytes"]
+    if recurring.where("crowded").isEmpty():
+        repeated = whole.union(_sorted_runs(slices.select(of_run), length))
+    else:
+        slices = settled(slices)
+        repeated = whole.union(_sorted_runs(slices.where("not crowded").select(of_run), length)).union(
+            _grouped_runs(slices.where("crowded"), length))
     marks = (
         runs.select("doc_id", "digest", "start", "anchor", "content").join(repeated, ["anchor", "content"])
         .groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_of"))

@@ -4,6 +4,10 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from assayflow.llm import suffixes
 from assayflow.llm.suffixes import cut_repeated_bytes, deep_shallow_order, repeated_byte_removal
 
 
@@ -29,7 +33,9 @@ def test_order_equals_byte_order():
     assert [strings[i] for i in deep_shallow_order(strings)] == sorted(strings)
 
 
-def test_matches_plain_scan_on_odd_rows(spark):
+@pytest.mark.parametrize("sorted_runs", [suffixes.SORTED_RUNS, 4, 1])
+def test_matches_plain_scan_on_odd_rows(spark, monkeypatch, sorted_runs):
+    monkeypatch.setattr(suffixes, "SORTED_RUNS", sorted_runs)
     rng = random.Random(2)
     noise = lambda n: "".join(rng.choice("abcdefgh üé\n") for _ in range(n))
     passage, tail = noise(150), noise(90)
@@ -44,6 +50,24 @@ def test_matches_plain_scan_on_odd_rows(spark):
     assert cut_repeated_bytes(table.limit(0), 60).count() == 0
 
 
+def test_no_task_sorts_a_passage_of_very_many_texts(spark, monkeypatch):
+    rng = random.Random(4)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = noise(80)
+    texts = [noise(50) + passage[: rng.choice([80, 80, 70])] + noise(50) for _ in range(1500)]
+    largest, sort = [], suffixes._sorted_runs
+
+    def watched(runs, length):
+        largest.append(runs.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0)
+        return sort(runs, length)
+
+    monkeypatch.setattr(suffixes, "_sorted_runs", watched)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in cut_repeated_bytes(table, 60).collect()}
+    assert [got[i] for i in range(len(texts))] == expected(texts, 60)
+    assert max(largest) <= 1000
+
+
 def test_matches_plain_scan_on_the_table(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
     wanted = {r.doc_id: e for r, e in zip(rows, expected([r.text for r in rows], 400), strict=True)}
