@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from assayflow.plans import anomaly, deliveries, gaps, merge, profiles, search, summaries, validation
+from assayflow.plans import anomaly, batch, deliveries, gaps, merge, profiles, search, summaries, validation
 from assayflow.session import build_session
 
-REPORT_MODULES = (summaries, profiles, search, gaps, deliveries, anomaly, merge, validation)
+REPORT_MODULES = (summaries, profiles, search, gaps, deliveries, anomaly, merge, validation, batch)
 
 
 def _report(name: str):
@@ -32,9 +32,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir", default=None)
     sub = parser.add_subparsers(dest="command", required=True)
-    batch = sub.add_parser("batch", help="batch job over a folder of Parquet exports")
-    batch.add_argument("--data", required=True)
-    batch.add_argument("--out", required=True)
+    batch_parquet = sub.add_parser("batch", help="batch job over a folder of Parquet exports")
+    batch_parquet.add_argument("--data", required=True)
+    batch_parquet.add_argument("--out", required=True)
     batch_csv = sub.add_parser("batch-csv", help="batch job over three headed CSV exports")
     for name in ("projects", "subjects", "samples", "out"):
         batch_csv.add_argument(f"--{name}", required=True)
@@ -47,10 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     spark = build_session(args.master, extra=extra)
     if args.command == "batch":
-        merged = validation.run_sample_batch(spark, args.data, args.out)
+        merged = batch.run_sample_batch(spark, args.data, args.out)
         print(f"merged samples written: {merged.count()}")
     elif args.command == "batch-csv":
-        merged = validation.run_sample_batch_csv(spark, args.projects, args.subjects, args.samples, args.out)
+        merged = batch.run_sample_batch_csv(spark, args.projects, args.subjects, args.samples, args.out)
         print(f"merged samples written: {merged.count()}")
     else:
         _report(args.name)(spark, args.data).show(args.rows, truncate=False)

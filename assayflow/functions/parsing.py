@@ -60,6 +60,18 @@ def parse_whole_number(col: Column | str) -> Column:
     return F.when(stripped.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.substring_index(stripped, ".", 1).try_cast("bigint"))
 
 
+def parse_integral(col: Column | str) -> Column:
+    """The text as a bigint if it is a decimal number, whole and within 64 bits; NULL for anything else.
+
+    Unlike :func:`parse_whole_number` this also reads exponents (``3e2``) and fractions of zeros.
+    """
+    stripped = strip_space(col)
+    exact = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("decimal(38,18)"))
+    # Digits too small for the decimal would vanish in it.
+    vanishing = stripped.rlike(r"\.[0-9]{18}0*[1-9]") | ((exact == 0) & (stripped.try_cast("double") != 0))
+    return F.when((exact == F.floor(exact)) & ~vanishing, exact.try_cast("bigint"))
+
+
 def parse_run_date(col: Column | str) -> Column:
     """The run date as a UTC timestamp, or NULL for text in no accepted form.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
@@ -11,35 +10,35 @@ import pytest
 from assayflow.operators.contract import ContractViolationError
 from assayflow.operators.joins import KeyViolationError
 from assayflow.operators.profile import histograms, missing_profile
-from assayflow.plans.extract import (
-    extract_projects_frame,
-    extract_registrations_frame,
-    extract_results_frame,
-)
-from assayflow.plans.merge import Extracted, clean_frame, gate_keys, invalid_status_frame, joined_frame, orphan_frame
-from assayflow.plans.search import agent_range_search_frame, latest_runs_frame, low_quality_samples_frame
-from assayflow.plans.summaries import cohort_summary_frame
-from assayflow.plans.validation import (
-    FAILURES_OUTPUT,
-    INVALID_STATUS_OUTPUT,
+from assayflow.plans.batch import (
+    CHECK_OUTPUTS,
     MERGED_OUTPUT,
-    ORPHANS_OUTPUT,
+    OUTPUTS,
     SUMMARY_OUTPUT,
+    published_outputs,
+    read_output,
     run_sample_batch_csv,
     run_sample_batch_from,
 )
+from assayflow.plans.extract import RawTables
+from assayflow.plans.merge import Extracted, clean_frame, gate_keys, invalid_status_frame, joined_frame, orphan_frame
+from assayflow.plans.search import agent_range_search_frame, latest_runs_frame, low_quality_samples_frame
+from assayflow.plans.summaries import cohort_summary_frame
+from assayflow.plans.validation import FAILURES_OUTPUT, INVALID_STATUS_OUTPUT, ORPHANS_OUTPUT
 from assayflow.sources.files import scan_csv
+from assayflow.sources.runs import published_run, run_log
 from golden import PROJECTS_CSV, SAMPLES_CSV, SUBJECTS_CSV, write_exports
 
 ID_TYPES = {"sample_id": "bigint", "subject_id": "bigint"}
 
 
+def _raw(spark, paths) -> RawTables:
+    return RawTables(scan_csv(spark, paths["projects"]), scan_csv(spark, paths["subjects"], ID_TYPES),
+                     scan_csv(spark, paths["samples"], {"sample_id": "bigint"}))
+
+
 def _extracted(spark, paths) -> Extracted:
-    return Extracted(
-        projects=extract_projects_frame(scan_csv(spark, paths["projects"])),
-        registrations=extract_registrations_frame(scan_csv(spark, paths["subjects"], ID_TYPES)),
-        results=extract_results_frame(scan_csv(spark, paths["samples"], {"sample_id": "bigint"})),
-    )
+    return Extracted.of(_raw(spark, paths))
 
 
 def _ids(df) -> list[int]:
@@ -92,23 +91,39 @@ def test_summary(spark, exports):
     ]
 
 
-def _csv_rows(spark, path):
-    return scan_csv(spark, path).count() if glob.glob(os.path.join(path, "*.csv")) else 0
-
-
-def test_batch_job_writes_every_output(spark, exports, tmp_out):
-    out = os.path.join(tmp_out, "out")
-    merged = run_sample_batch_from(spark, _extracted(spark, exports), out)
+def test_batch_job_publishes_every_output(spark, exports, tmp_out):
+    merged = run_sample_batch_from(spark, _raw(spark, exports), tmp_out)
     assert _ids(merged) == [1, 2, 3, 4, 5]
-    assert spark.read.parquet(os.path.join(out, MERGED_OUTPUT)).count() == 5
-    summary = scan_csv(spark, os.path.join(out, SUMMARY_OUTPUT))
+    summary = read_output(spark, tmp_out, SUMMARY_OUTPUT)
     assert [r["study_cohort_code"] for r in summary.collect()] == ["CAS", "CTL", "CAS"]
-    assert _csv_rows(spark, os.path.join(out, ORPHANS_OUTPUT)) == 1
-    assert _csv_rows(spark, os.path.join(out, INVALID_STATUS_OUTPUT)) == 2
-    assert _csv_rows(spark, os.path.join(out, FAILURES_OUTPUT)) == 0
+    rows = {MERGED_OUTPUT: 5, SUMMARY_OUTPUT: 3, ORPHANS_OUTPUT: 1, INVALID_STATUS_OUTPUT: 2, FAILURES_OUTPUT: 0}
+    assert {tuple(r) for r in published_outputs(spark, tmp_out).collect()} == {(name, 1, n) for name, n in rows.items()}
     # A second run over the same folder replaces every output with the same content.
-    run_sample_batch_from(spark, _extracted(spark, exports), out)
-    assert spark.read.parquet(os.path.join(out, MERGED_OUTPUT)).count() == 5
+    run_sample_batch_from(spark, _raw(spark, exports), tmp_out)
+    assert {tuple(r) for r in published_outputs(spark, tmp_out).collect()} == {(name, 2, n) for name, n in rows.items()}
+
+
+def test_run_log_counts_every_stage(spark, exports, tmp_out):
+    run_sample_batch_from(spark, _raw(spark, exports), tmp_out)
+    log = run_log(spark, published_run(spark, tmp_out, MERGED_OUTPUT))
+    assert {r["name"]: r["rows"] for r in log.where("kind = 'stage'").collect()} == {
+        "projects_raw": 5, "projects_extracted": 3, "subject_samples_raw": 8, "subject_samples_extracted": 7,
+        "sample_run_results_raw": 9, "sample_run_results_extracted": 7, "joined": 6, ORPHANS_OUTPUT: 1,
+        INVALID_STATUS_OUTPUT: 2, "merged": 5, "schema_failures": 0, "summary": 3}
+
+
+def test_stopped_run_leaves_the_last_good_outputs(spark, exports, tmp_out, monkeypatch):
+    run_sample_batch_from(spark, _raw(spark, exports), tmp_out)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("assayflow.plans.batch.publish", stop)
+        run_sample_batch_from(spark, _raw(spark, exports), tmp_out)
+    assert {(r["output"], r["run"]) for r in published_outputs(spark, tmp_out).collect()} == {(name, 1) for name in OUTPUTS}
+    run_sample_batch_from(spark, _raw(spark, exports), tmp_out)
+    assert {r["run"] for r in published_outputs(spark, tmp_out).collect()} == {3}
 
 
 def _with(text: str, old: str, new: str) -> str:
@@ -120,8 +135,8 @@ def test_conflicting_result_rows_fail_the_job(spark, tmp_out):
     samples = SAMPLES_CSV + "1,Yes,0.7,0.9,0.5,Finished,,2024-01-05\n"
     paths = write_exports(tmp_out, samples=samples)
     with pytest.raises(KeyViolationError):
-        run_sample_batch_from(spark, _extracted(spark, paths), os.path.join(tmp_out, "out"))
-    assert not os.path.exists(os.path.join(tmp_out, "out", MERGED_OUTPUT))
+        run_sample_batch_from(spark, _raw(spark, paths), os.path.join(tmp_out, "out"))
+    assert not os.path.exists(os.path.join(tmp_out, "out"))
 
 
 def test_repeated_key_that_matches_nothing_still_fails(spark, tmp_out):
@@ -165,27 +180,27 @@ def test_contract_failures_stop_before_main_outputs(spark, tmp_out, samples, sub
     if failed is None:
         # 'yes' on one copy of sample 1 makes two conflicting rows: the key gate fails first.
         with pytest.raises(KeyViolationError):
-            run_sample_batch_from(spark, _extracted(spark, paths), out)
+            run_sample_batch_from(spark, _raw(spark, paths), out)
         return
     with pytest.raises(ContractViolationError):
-        run_sample_batch_from(spark, _extracted(spark, paths), out)
-    cases = scan_csv(spark, os.path.join(out, FAILURES_OUTPUT)).collect()
+        run_sample_batch_from(spark, _raw(spark, paths), out)
+    cases = read_output(spark, out, FAILURES_OUTPUT).collect()
     assert (cases[0]["column"], cases[0]["check"]) == failed
-    assert not os.path.exists(os.path.join(out, MERGED_OUTPUT))
-    assert not os.path.exists(os.path.join(out, SUMMARY_OUTPUT))
+    for name in (MERGED_OUTPUT, SUMMARY_OUTPUT):
+        with pytest.raises(FileNotFoundError, match=name):
+            read_output(spark, out, name)
 
 
 def test_orphans_are_not_validated(spark, tmp_out):
     paths = write_exports(tmp_out, samples=_with(SAMPLES_CSV, "6,Yes,0.6,", "6,Yes,1.01,"))
-    merged = run_sample_batch_from(spark, _extracted(spark, paths), os.path.join(tmp_out, "out"))
+    merged = run_sample_batch_from(spark, _raw(spark, paths), os.path.join(tmp_out, "out"))
     assert merged.count() == 5
 
 
 def test_unknown_status_is_listed_and_passes(spark, tmp_out):
     paths = write_exports(tmp_out, samples=_with(SAMPLES_CSV, "3,Yes,1,0.7,0.5,Finished", "3,Yes,1,0.7,0.5,Unknown"))
-    ex = _extracted(spark, paths)
-    assert 3 in _ids(invalid_status_frame(joined_frame(ex)))
-    assert run_sample_batch_from(spark, ex, os.path.join(tmp_out, "out")).count() == 5
+    assert 3 in _ids(invalid_status_frame(joined_frame(_extracted(spark, paths))))
+    assert run_sample_batch_from(spark, _raw(spark, paths), os.path.join(tmp_out, "out")).count() == 5
 
 
 def test_batch_job_from_csv_files(spark, exports, tmp_out):
@@ -195,20 +210,19 @@ def test_batch_job_from_csv_files(spark, exports, tmp_out):
     assert merged.columns[:2] == ["sample_id", "cancer_detected"]
 
 
-@pytest.mark.parametrize(("old", "new", "error"), [
-    ("3,Yes,1,", "3,Yes,1.01,", ContractViolationError),
-    ("3,Yes,1,", "3,Yes,0.1,0.9,0.5,Finished,,2024-01-05\n3,Yes,1,", KeyViolationError),
+@pytest.mark.parametrize(("old", "new", "error", "replaced"), [
+    ("3,Yes,1,", "3,Yes,1.01,", ContractViolationError, CHECK_OUTPUTS),
+    ("3,Yes,1,", "3,Yes,0.1,0.9,0.5,Finished,,2024-01-05\n3,Yes,1,", KeyViolationError, ()),
 ])
-def test_failing_rerun_leaves_no_rows_of_the_good_run(spark, exports, tmp_out, old, new, error):
+def test_failing_rerun_keeps_the_merged_table_and_summary(spark, exports, tmp_out, old, new, error, replaced):
     out = os.path.join(tmp_out, "out")
-    run_sample_batch_from(spark, _extracted(spark, exports), out)
-    assert spark.read.parquet(os.path.join(out, MERGED_OUTPUT)).count() == 5
+    run_sample_batch_from(spark, _raw(spark, exports), out)
     again = tempfile.mkdtemp(prefix="assayflow-test-bad-")
     with pytest.raises(error):
-        run_sample_batch_from(spark, _extracted(spark, write_exports(again, samples=_with(SAMPLES_CSV, old, new))), out)
-    assert spark.read.parquet(os.path.join(out, MERGED_OUTPUT)).count() == 0
-    assert scan_csv(spark, os.path.join(out, SUMMARY_OUTPUT)).count() == 0
-    assert os.path.exists(os.path.join(out, FAILURES_OUTPUT))
+        run_sample_batch_from(spark, _raw(spark, write_exports(again, samples=_with(SAMPLES_CSV, old, new))), out)
+    runs = {r["output"]: r["run"] for r in published_outputs(spark, out).collect()}
+    assert runs == {name: 2 if name in replaced else 1 for name in OUTPUTS}
+    assert read_output(spark, out, MERGED_OUTPUT).count() == 5
 
 
 def test_damaged_id_in_a_csv_fails_the_job(spark, tmp_out):
@@ -216,5 +230,6 @@ def test_damaged_id_in_a_csv_fails_the_job(spark, tmp_out):
     out = os.path.join(tmp_out, "out")
     with pytest.raises(ContractViolationError, match="sample_run_results.sample_id 'X5'"):
         run_sample_batch_csv(spark, paths["projects"], paths["subjects"], paths["samples"], out)
-    case = scan_csv(spark, os.path.join(out, FAILURES_OUTPUT)).collect()
+    case = read_output(spark, out, FAILURES_OUTPUT).collect()
     assert [(r["column"], r["failure_case"]) for r in case] == [("sample_id", "X5")]
+    assert read_output(spark, out, ORPHANS_OUTPUT).count() == 0
