@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     batch_csv = sub.add_parser("batch-csv", help="batch job over three headed CSV exports")
     for name in ("projects", "subjects", "samples", "out"):
         batch_csv.add_argument(f"--{name}", required=True)
+    batch_csv.add_argument("--ragged", help="folder for records with too many fields, which otherwise fail the job")
     report = sub.add_parser("report", help="print one report of a folder of Parquet exports")
     report.add_argument("name")
     report.add_argument("--data", required=True)
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         merged = batch.run_sample_batch(spark, args.data, args.out)
         print(f"merged samples written: {merged.count()}")
     elif args.command == "batch-csv":
-        merged = batch.run_sample_batch_csv(spark, args.projects, args.subjects, args.samples, args.out)
+        merged = batch.run_sample_batch_csv(spark, args.projects, args.subjects, args.samples, args.out, args.ragged)
         print(f"merged samples written: {merged.count()}")
     else:
         _report(args.name)(spark, args.data).show(args.rows, truncate=False)

@@ -16,7 +16,7 @@ from assayflow.functions.headers import normalize_columns
 from assayflow.functions.missing import null_tokens
 from assayflow.functions.parsing import parse_whole_number
 from assayflow.operators.clean import dedupe_rows, drop_null_keys
-from assayflow.sources.files import load_dataset, read_table
+from assayflow.sources.files import load_dataset, load_ragged_csv, read_table
 
 COHORT_KEY: tuple[str, ...] = ("project_code", "study_code", "study_cohort_code")
 SAMPLE_KEY: tuple[str, ...] = ("sample_id",)
@@ -118,10 +118,15 @@ def extract_results_frame(results: DataFrame) -> DataFrame:
 
 
 def extract_csv_exports(spark: SparkSession, projects_csv: str, subjects_csv: str, samples_csv: str,
-                        multiline: bool = True) -> RawTables:
-    """The three exports read from headed CSV files, headers normalized, all columns text."""
-    paths = (projects_csv, subjects_csv, samples_csv)
-    return RawTables(*(normalize_columns(load_dataset(spark, path, multiline=multiline)) for path in paths))
+                        ragged_dir: str | None = None) -> RawTables:
+    """The three exports read from headed CSV files, headers normalized, all columns text.
+
+    A record with more or fewer fields than its header fails the query.  With ``ragged_dir``, missing
+    fields are NULL instead, and records with too many are written there, one reject set per export.
+    """
+    paths = {PROJECTS_TABLE: projects_csv, REGISTRATIONS_TABLE: subjects_csv, RESULTS_TABLE: samples_csv}
+    return RawTables(*(normalize_columns(
+        load_dataset(spark, path) if ragged_dir is None else load_ragged_csv(spark, path, ragged_dir, name)) for name, path in paths.items()))
 
 
 def with_typed_ids(exports: RawTables) -> RawTables:

@@ -25,7 +25,7 @@ def test_one_damaged_cell_of_each_type(spark):
 
 
 def test_missing_and_unexpected_columns_are_named(spark):
-    with pytest.raises(ContractViolationError, match=r"unexpected columns \['extra'\], absent columns \['note', 'value'\]|unexpected columns \['extra'\], absent columns \['value', 'note'\]"):
+    with pytest.raises(ContractViolationError, match=r"unexpected columns \['extra'\], absent columns \['value', 'note'\]"):
         coerce_to_contract(spark.createDataFrame([("1", "2")], "id string, extra string"), CONTRACT)
 
 
