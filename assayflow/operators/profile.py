@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from assayflow.operators.ranks import running_totals
+
 
 def _missing(df: DataFrame, name: str) -> Column:
     """True where the cell is NULL (or NaN for a floating column)."""
@@ -159,30 +161,32 @@ def box_stats(df: DataFrame, value: str, by: str, whisker: float = 1.5) -> DataF
 
     Quartiles use linear interpolation between order statistics (position p*(n-1)).
     Whiskers are the most extreme values within ``whisker`` IQRs of the quartiles, and
-    ``outliers`` counts values outside the whiskers.  The exact ``percentile`` aggregate
-    keeps one (value, count) map per group, bounded by the number of distinct values.
+    ``outliers`` counts values outside the whiskers.
 
-    The per-group quartiles join the rows again for the whisker pass: broadcast by Spark when
-    small, else by a shuffle that adaptive execution splits where a group is large.
+    Order statistics are found by exact ranks over ranges of values (:func:`running_totals`), so a group
+    may have any number of rows and of distinct values.
     """
-    present = df.select(by, value).filter(F.col(value).isNotNull())
-    quartiles = present.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    fences = quartiles.select(
-        by, "n", "q1", "median", "q3",
-        (F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    x = F.col(value)
-    inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))
+    present = df.select(F.col(by).alias("_by"), F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
+    ranked = running_totals(present, ["_by"], "_x", {"_rows": F.count(F.lit(1))}).checkpoint()
+    x, first, n = F.col("_x"), F.col("_rows_below"), F.col("_rows_all")
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((first <= place) & (place < first + F.col("_rows")), x))
+
+    places = {name: (n - 1) * F.lit(p) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
+    found = ranked.groupBy("_by", n.alias("n")).agg(*(
+        c for name, place in places.items() for c in (
+            at(F.floor(place)).alias(f"_lo_{name}"), at(F.ceil(place)).alias(f"_hi_{name}"), F.max(place - F.floor(place)).alias(f"_part_{name}"))))
+    between = lambda q: (F.col(f"_lo_{q}") * (1 - F.col(f"_part_{q}")) + F.col(f"_hi_{q}") * F.col(f"_part_{q}")).alias(q)
+    quartiles = found.select(F.col("_by").alias(by), "n", *map(between, places))
+    reach = F.lit(whisker) * (F.col("q3") - F.col("q1"))
+    inside = (x >= F.col("q1") - reach) & (x <= F.col("q3") + reach)
     return (
-        present.join(fences, by)
+        ranked.join(quartiles, F.col("_by").eqNullSafe(F.col(by)))
         .groupBy(by, "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, x)).alias("whisker_low"),
             F.max(F.when(inside, x)).alias("whisker_high"),
-            F.count(F.when(~inside, F.lit(1))).alias("outliers"),
+            F.coalesce(F.sum(F.when(~inside, F.col("_rows"))), F.lit(0)).alias("outliers"),
         )
     )
