@@ -3,6 +3,9 @@
 Each stage is a function of (session, documents, data folder).  All but the last return the
 columns of ``documents``; ``run`` writes every stage's rows as Parquet and reads them again, so
 that a lost executor never sets the pipeline back by more than a stage.
+
+Null and empty texts pass all filters and are packed as their end token.  Documents may repeat or
+lack an id; of repeated rows one is left.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayflow.llm.common import read_table
+from assayflow.llm.common import read_table, settled
 from assayflow.llm.lines import drop_common_lines
 from assayflow.llm.minhash import link_near_duplicates
 from assayflow.llm.packing import pack_documents
@@ -39,10 +42,29 @@ def without_common_lines(spark: SparkSession, documents: DataFrame, data_dir: st
     return _shortened(documents, drop_common_lines(documents), "n_dropped")
 
 
+def _told_apart(documents: DataFrame) -> DataFrame:
+    """One of each row that repeats an id and text, with an id ``_id`` for rows that have none as well.
+
+    These ids are made from the text and lie above 2 to the power 62, so rows with an id of their own go first.
+    """
+    key, above = ["_id", "_text_digest"], 1 << 62
+    named = documents.withColumns({
+        "_id": F.coalesce("doc_id", F.xxhash64("text").bitwiseAND(F.lit(above - 1)).bitwiseOR(F.lit(above))),
+        "_text_digest": F.md5(F.coalesce("text", F.lit("")))})
+    repeated = settled(named.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    if repeated.isEmpty():
+        return named
+    return named.join(repeated, key, "left_anti").unionByName(named.join(repeated, key, "left_semi").dropDuplicates(key))
+
+
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates (five-word shingles, 80% alike)."""
-    others = link_near_duplicates(documents).where(~F.col("kept")).select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """Keep one document of each group of near duplicates (five-word shingles, 80% alike).
+
+    Repeated rows and documents without an id are such duplicates like any others.
+    """
+    rows = _told_apart(documents)
+    others = link_near_duplicates(rows.select(F.col("_id").alias("doc_id"), "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
+    return rows.join(others, "_id", "left_anti").select(documents.columns)
 
 
 def without_repeated_strings(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
