@@ -14,6 +14,7 @@ from assayflow.functions.parsing import parse_run_date
 from assayflow.operators.clean import flag_equals
 from assayflow.operators.search import below, json_records, open_range, search_rows, top_n
 from assayflow.plans.merge import MERGED_CTE_SQL, merged_table, parse_run_date_sql
+from assayflow.session import fresh_work_dir
 
 # Default predicate of the sample search: good-quality plasma samples.
 EXAMPLE_PREDICATE = "sample_quality >= 0.9 and type = 'plasma'"
@@ -30,6 +31,23 @@ def agent_range_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return agent_range_search_frame(merged_table(spark, data_dir))
 
 
+def store_for_search(df: DataFrame, path: str, column: str, files: int | None = None) -> None:
+    """Write ``df`` as Parquet so that searches by ``column`` skip what lies outside their range.
+
+    Rows are dealt into ranges of the column (``files`` of them, or as many as Spark finds fit) and sorted
+    within each, so the files' and row groups' least and greatest values barely overlap.
+    """
+    ranged = df.repartitionByRange(column) if files is None else df.repartitionByRange(files, column)
+    ranged.sortWithinPartitions(column).write.mode("overwrite").option("parquet.block.size", 16 << 20).parquet(path)
+
+
+def stored_range_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the merged table by detection value, then answer :func:`agent_range_search` from it."""
+    path = f"{fresh_work_dir(spark, 'stored-search')}/merged_samples"
+    store_for_search(merged_table(spark, data_dir), path, "detection_value")
+    return agent_range_search_frame(spark.read.parquet(path))
+
+
 def search_samples(spark: SparkSession, data_dir: str, predicate: str = EXAMPLE_PREDICATE) -> DataFrame:
     """Every merged row matching a caller's Spark SQL predicate (invalid predicates raise)."""
     return search_rows(merged_table(spark, data_dir), predicate)

@@ -29,3 +29,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

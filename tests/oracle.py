@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("projects", "subject_samples", "sample_run_results", "result_deliveries")
+TABLES = ("projects", "subject_samples", "sample_run_results", "result_deliveries", "passing_projects", "passing_subject_samples",
+          "passing_run_results")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -17,7 +17,7 @@ from assayflow.operators.clean import dedupe_rows
 from assayflow.operators.profile import box_stats, histograms, surplus_copies, value_counts
 from assayflow.operators.search import InvalidPredicateError, search_rows
 from assayflow.plans.merge import merged_table
-from assayflow.plans.search import preview_records_frame
+from assayflow.plans.search import preview_records_frame, store_for_search
 from assayflow.sources.files import load_dataset, scan_csv, sink_csv
 
 
@@ -212,3 +212,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
 def test_overflowing_numbers_are_null(spark):
     df = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",)], "x string")
     assert [r[0] for r in df.select(parse_decimal("x")).collect()] == [None, None, 1000.0]
+
+
+def test_range_search_skips_stored_rows_outside_its_range(spark, tmp_out):
+    path = f"{tmp_out}/stored"
+    store_for_search(spark.range(100_000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("x"), "id"), path, "x", files=20)
+    found = spark.read.parquet(path).where(F.col("x").between(500, 509))
+    spark_plan = found._jdf.queryExecution().executedPlan()
+    n = found._jdf.queryExecution().toRdd().count()
+    read = spark_plan.collectLeaves().head().metrics().get("numOutputRows").get().value()
+    assert n == found.count() and n <= read < 15_000
