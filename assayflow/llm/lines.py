@@ -33,7 +33,9 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
     replaces text by the lines left, joined by line feeds.  Keys below ``min_chars`` characters
     stay.  A null text is one empty line.  Rows with one doc_id count as one document; rows
     without an id together count as one, and keep a line only where no row with an id has it.
+    Existing columns named like the added ones are replaced.
     """
+    documents = documents.drop("n_lines", "n_dropped")
     docs = documents.withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
     keyed = documents.select("doc_id", text_digest(F.col("text")).alias("_digest"),
                              F.posexplode(F.split("text", "\n", -1)).alias("_at", "_line"))

@@ -1,10 +1,10 @@
 """Quality rules whose cut-offs bound the share of good documents they reject.
 
-Each rule compares one measure of a text with a cut-off of its stratum (the language).  Good
-documents among the labels are the holdout: a cut-off is certified when the exact binomial
-test rejects "it wrongly rejects more than the allowed share".  Cut-offs are tested from the
-mildest on until the first that fails, which needs no correction; strata and rules share the
-error probability equally.
+Each rule has a measure of its own, and all rules of a stratum (the language) share one cut-off.
+Good documents among the labels are the holdout: a cut-off is certified when the exact binomial
+test rejects "the rules wrongly reject more than the allowed share".  Cut-offs are tested from the
+mildest on until the first that fails, which needs no correction; strata share the error
+probability equally.
 """
 
 from __future__ import annotations
@@ -129,44 +129,43 @@ def certified_cutoff(good: list[int], bad: list[int], allowed: float, error: flo
     return chosen
 
 
-def rule_step(rule: str) -> Column:
-    """A rule's measure in steps from 0 to STEPS; without words or lines it is 0."""
-    divisible = F.expr("n_words > 0")
-    return F.when(divisible, F.least(F.floor(F.expr(RULES[rule]) * STEPS), F.lit(STEPS))).otherwise(0).cast("int")
+def rule_step() -> Column:
+    """The greatest of the rules' measures, in steps from 0 to STEPS; without words it is 0."""
+    worst = F.greatest(*map(F.expr, RULES.values()))
+    return F.when(F.col("n_words") > 0, F.least(F.floor(worst * STEPS), F.lit(STEPS))).otherwise(0).cast("int")
 
 
-def fit_cutoffs(measured: DataFrame, labels: DataFrame, allowed: float, error: float) -> list[tuple[str | None, str, int]]:
-    """Cut-offs (stratum, rule, step) from all labelled documents; only counts reach the driver."""
+def fit_cutoffs(measured: DataFrame, labels: DataFrame, allowed: float, error: float) -> dict[str | None, int]:
+    """The step from which each stratum rejects, from all labelled documents; only counts reach the driver."""
     truth = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    steps = F.explode(F.array(*(
-        F.struct(F.lit(name).alias("rule"), rule_step(name).alias("step")) for name in RULES)))
     counts = (
-        measured.where(~F.col("base_failed")).join(truth, "doc_id").select("lang", "quality", steps.alias("s"))
-        .groupBy("lang", "s.rule", "s.step").agg(F.count_if(F.col("quality") >= 1).alias("good"), F.count_if(F.col("quality") < 1).alias("bad"))
+        measured.where(~F.col("base_failed")).join(truth, "doc_id").groupBy("lang", rule_step().alias("step"))
+        .agg(F.count_if(F.col("quality") >= 1).alias("good"), F.count_if(F.col("quality") < 1).alias("bad"))
     )
     tables: dict = defaultdict(lambda: ([0] * (STEPS + 1), [0] * (STEPS + 1)))
     for r in counts.collect():
-        good, bad = tables[r.lang, r.rule]
+        good, bad = tables[r.lang]
         good[r.step], bad[r.step] = r.good, r.bad
-    found = [(*key, certified_cutoff(good, bad, allowed / len(RULES), error / len(tables))) for key, (good, bad) in tables.items()]
-    return [(lang, rule, step) for lang, rule, step in found if step is not None]
+    found = {lang: certified_cutoff(good, bad, allowed, error / len(tables)) for lang, (good, bad) in tables.items()}
+    return {lang: step for lang, step in found.items() if step is not None}
 
 
 def apply_quality_rules(documents: DataFrame, labels: DataFrame, allowed: float = 0.01, error: float = 0.05) -> DataFrame:
     """Judge every document (doc_id, text, lang) by fixed base rules and certified cut-offs.
 
     ``base_failed``: under 50 words, or over half of the words in repeated three-word windows.
-    Within each language, all certified rules together reject at most the share ``allowed`` of
-    the good documents (labels.quality 1) that pass the base rules, with probability
-    1 - ``error`` over all languages.  A document with several labels counts by the lowest;
-    languages without enough labels get no cut-off; a null language is a stratum of its own.
+    Within each language, the rules together reject at most the share ``allowed`` of the good
+    documents (labels.quality 1) that pass the base rules, with probability 1 - ``error`` over all
+    languages.  A document with several labels counts by the lowest; a null language is a stratum
+    of its own.  A language needs ln(error / languages) / ln(1 - allowed) good labelled documents
+    for any cut-off, 436 at the defaults and four languages; one with fewer gets none.
     Null texts have no words and fail.  Repeated rows are judged alike; other columns are ignored.
     """
     measured = settled(measure_texts(documents).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     rejected = F.lit(False)
-    for lang, rule, step in fit_cutoffs(measured, labels, allowed, error):
-        rejected = rejected | (F.col("lang").eqNullSafe(F.lit(lang)) & (rule_step(rule) >= step))
+    for lang, step in fit_cutoffs(measured, labels, allowed, error).items():
+        rejected = rejected | (F.col("lang").eqNullSafe(F.lit(lang)) & (rule_step() >= step))
     return measured.select("doc_id", *MEASURES[:-1], "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"))
 
 

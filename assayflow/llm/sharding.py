@@ -35,8 +35,8 @@ def place_by_dot_product(loads: np.ndarray, shards: int) -> np.ndarray:
 def balanced_shards(documents: DataFrame, shards: int = 8, bundles: int = 4096) -> DataFrame:
     """Assign every row of ``documents`` (doc_id, text) to a shard of near equal size.
 
-    Equal texts stay in one shard, unless they make up over half of a shard's load in bytes,
-    words or rows: such a group is split by id into parts of at most about that size.  A row's size
+    Equal texts stay in one shard, unless they make up more than a whole shard's load in bytes,
+    words or rows: such a group is split by id into parts of about half that size.  A row's size
     is the UTF-8 bytes of its text plus one (null: one); words are blanks plus one.  Null ids,
     repeated rows and an empty table are ordinary input; other columns are ignored.
 
@@ -59,7 +59,7 @@ def balanced_shards(documents: DataFrame, shards: int = 8, bundles: int = 4096)
     # At most 3 x bundles groups can hold 1 / bundles of a measure, whatever the corpus holds.
     large = (
         rows.groupBy("content").agg(*sums).where(share * bundles >= 1)
-        .select("content", F.ceil(share * shards * 2).cast("int").alias("parts"))
+        .select("content", F.when(share * shards <= 1, 1).otherwise(F.ceil(share * shards * 2)).cast("int").alias("parts"))
     )
     large = spark.createDataFrame(large.collect(), large.schema)
     units = (

@@ -118,9 +118,17 @@ class Chain:
         return out
 
 
+def word_folds(buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A fold for each text, the same for texts with equal words."""
+    return (row_sums(buckets, counts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % FOLDS
+
+
 def fit_chain(buckets: np.ndarray, counts: np.ndarray, truth: np.ndarray, categories: list[str]) -> Chain:
-    """Fit one model per column of ``truth``; later ones see out-of-fold probabilities of earlier ones."""
-    fold = np.arange(len(counts)) % FOLDS
+    """Fit one model per column of ``truth``; later ones see out-of-fold probabilities of earlier ones.
+
+    A text's words decide its fold, so no model sees a copy of a text that it is judged on.
+    """
+    fold = word_folds(buckets, counts)
     word_fold, earlier = np.repeat(fold, counts), np.zeros((len(counts), 0))
     models, cutoffs = [], []
     for target in truth.T:
@@ -163,7 +171,8 @@ def train_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
 def score_toxicity(documents: DataFrame, chain: Chain) -> DataFrame:
     """``documents`` with a probability ``p_<category>`` each, and ``toxic``: the last one's verdict.
 
-    Reads whole texts; a null or empty text has no words and gets the models' base rates.
+    Reads whole texts; a null or empty text has no words and gets the models' base rates.  Repeated
+    rows are scored alike, and existing columns of these names are replaced.
     """
     names = [f"p_{c}" for c in chain.categories]
 

@@ -37,7 +37,7 @@ def test_matches_plain_loop_on_odd_rows(spark):
         (5, None), (6, ""), (7, "\n"), (8, "x" * 200_000), (None, f"{shared}\nwithout an id"), (1, f"again one\n{shared}"),
         (2, f"\t{shared.upper()} \r\n{umlaut}\nshort\n"),
     ]
-    table = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, n_docs int, _at int").drop("_at")
+    table = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, n_docs int, n_lines int")
     got = drop_common_lines(table)
     assert got.columns == ["doc_id", "text", "n_docs", "n_lines", "n_dropped"]
     assert sorted(((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in got.collect()), key=str) == expected(rows)

@@ -1,5 +1,6 @@
 """Quality measures against a plain count, and the error bound of the cut-offs."""
 
+import math
 import re
 from collections import Counter
 
@@ -64,3 +65,30 @@ def test_cutoffs_rarely_exceed_the_allowed_share():
     assert certified < 20
     assert certified_cutoff([10_000, 0, 5], [0, 0, 300], 0.01, 0.05) == 2
     assert certified_cutoff([20, 0], [0, 5], 0.01, 0.05) is None
+
+
+def test_verdicts_match_a_plain_certification(spark, data_root):
+    """Enough labels for cut-offs; each language's rules share one, found by going through all of them in turn."""
+    folder = f"{data_root}/sf0.1"
+    langs = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    rows = {r.doc_id: r for r in quality_rules(spark, folder).collect()}
+    lines = dict(spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "text").rdd.map(
+        lambda r: (r.doc_id, sum(1 for x in (r.text or "").split("\n") if x.strip()))).collect())
+
+    def worst(r):
+        return min(int(max(r.n_symbols / r.word_chars, r.n_dup_lines / lines[r.doc_id], r.n_repeat_words / r.n_words, r.word_chars / r.n_words / 50) * 100), 100)
+
+    strata = {langs[i] for i, r in rows.items() if i in labels and not r.base_failed}
+    cutoffs = {}
+    for lang in strata:
+        held = [(worst(rows[i]), q) for i, q in labels.items() if langs[i] == lang and not rows[i].base_failed]
+        n, best = sum(q for _, q in held), 0
+        for step in range(100, 0, -1):
+            wrong, right = (sum(s >= step and q == x for s, q in held) for x in (1, 0))
+            if sum(math.comb(n, k) * 0.01**k * 0.99 ** (n - k) for k in range(wrong + 1)) > 0.05 / len(strata):
+                break
+            if right - wrong > best:
+                best, cutoffs[lang] = right - wrong, step
+    assert len(cutoffs) >= 3
+    assert all(r.kept == (not r.base_failed and worst(r) < cutoffs.get(langs[i], 101)) for i, r in rows.items())

@@ -22,7 +22,7 @@ def test_shards_are_even_and_slots_gapless(spark, sf_dir):
     assert all(len(h) == 1 for h in homes.values())
 
 
-def test_splits_a_group_beyond_half_a_shard_and_keeps_odd_rows(spark):
+def test_splits_a_group_beyond_a_whole_shard_and_keeps_odd_rows(spark):
     rows = [(i, "the same text") for i in range(400)] + [(i, f"text {i}") for i in range(400, 700)]
     rows += [(None, None), (None, ""), (5, "the same text"), (5, "the same text")]
     table = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, shard int")
@@ -33,3 +33,13 @@ def test_splits_a_group_beyond_half_a_shard_and_keeps_odd_rows(spark):
         sizes[r.shard] += r["size"]
     assert max(sizes.values()) < 1.1 * min(sizes.values())
     assert balanced_shards(table.limit(0)).count() == 0
+
+
+def test_a_group_that_fits_into_a_shard_stays_whole(spark):
+    rows = [(i, f"text {i} of many") for i in range(880)] + [(i, "text 000 of many") for i in range(1000, 1120)]
+    got = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.shard for r in got if r.doc_id >= 1000}) == 1
+    counts = defaultdict(int)
+    for r in got:
+        counts[r.shard] += 1
+    assert max(counts.values()) - min(counts.values()) < 25

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from assayflow.llm.toxicity import score_toxicity, toxicity_scores, train_chain
+from assayflow.llm.toxicity import FOLDS, score_toxicity, toxicity_scores, train_chain, word_folds
 
 
 def corpus(seed, n):
@@ -43,3 +44,9 @@ def test_agrees_with_the_tables_labels(spark, sf_dir):
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("truth"))
     rows = toxicity_scores(spark, sf_dir).join(labels, "doc_id").collect()
     assert sum(r.toxic == bool(r.truth) for r in rows) > 0.93 * len(rows)
+
+
+def test_copies_share_a_fold():
+    sets = [np.sort(np.random.default_rng(i % 300).choice(1 << 18, 50, replace=False)) for i in range(900)]
+    fold = word_folds(np.concatenate(sets), np.full(900, 50)).reshape(3, 300)
+    assert (fold == fold[0]).all() and np.bincount(fold[0], minlength=FOLDS).min() > 60
