@@ -22,6 +22,19 @@ from assayflow.llm.toxicity import chain_from_labels, score_toxicity
 from assayflow.session import fresh_work_dir
 
 REPEATED_BYTES = 200  # about forty words
+BATCH_ROWS = 1000  # documents that Python workers get at once
+
+
+def _in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents``, whose session from now on hands at most BATCH_ROWS rows to Python at once.
+
+    Spark's usual ten thousand whole texts, held by both sides, would take hundreds of megabytes per task.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = documents.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
+        conf.set(setting, str(BATCH_ROWS))
+    return documents
 
 
 def _shortened(documents: DataFrame, changed: DataFrame, removed: str) -> DataFrame:
@@ -33,7 +46,7 @@ def _shortened(documents: DataFrame, changed: DataFrame, removed: str) -> DataFr
 
 def without_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the classifier chain finds toxic."""
-    chain = chain_from_labels(documents, read_table(spark, data_dir, "labels"))
+    chain = chain_from_labels(_in_small_batches(documents), read_table(spark, data_dir, "labels"))
     return score_toxicity(documents, chain).where(~F.col("toxic")).select(documents.columns)
 
 
@@ -62,19 +75,19 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir:
 
     Repeated rows and documents without an id are such duplicates like any others.
     """
-    rows = _told_apart(documents)
+    rows = _told_apart(_in_small_batches(documents))
     others = link_near_duplicates(rows.select(F.col("_id").alias("doc_id"), "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
     return rows.join(others, "_id", "left_anti").select(documents.columns)
 
 
 def without_repeated_strings(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of REPEATED_BYTES bytes or more that occur more than once."""
-    return _shortened(documents, cut_repeated_bytes(documents, REPEATED_BYTES), "n_removed")
+    return _shortened(documents, cut_repeated_bytes(_in_small_batches(documents), REPEATED_BYTES), "n_removed")
 
 
 def packed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into training sequences, token ids included."""
-    return pack_documents(documents, with_ids=True)
+    return pack_documents(_in_small_batches(documents), with_ids=True)
 
 
 STAGES = [
