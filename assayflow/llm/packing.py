@@ -9,6 +9,7 @@ only, never on the number of documents.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -16,38 +17,76 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from assayflow.llm.bpe import WORD_END, WORDS
 from assayflow.llm.common import number_within, read_table, settled
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 CACHED_WORDS = 400_000
+PROBE = "It's WE'LL x2y34 <b>end</b>... a_b"  # text that other ways of cutting and casing words would change
 
 
 class WordTokenizer:
-    """Ids of whole texts from cached ids of their words, for tokenizers that never join words across blanks."""
+    """Ids of whole texts from cached ids of their words, for tokenizers that never join words across blanks.
+
+    A tokenizer that lower-cases and ends its words by WORD_END is faster still: its new words are
+    first cut into runs of letters, digits and signs, most of which are known from other words.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
+        added = self.tokenizer.get_added_tokens_decoder()
+        special = [(t.content, i) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
         self.parting = special[-1] if special else None
+        self.added = regex.compile("|".join(regex.escape(t.content) for t in added.values()) or "(?!)")
         self.ids: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+        self.model = None
+        ends_words = json.loads(definition)["model"].get("end_of_word_suffix") == WORD_END
+        if ends_words and self._encode(PROBE) == self._encode(" ".join(WORDS.findall(PROBE.lower()))):
+            # The same ids without normalizing and cutting, for runs that are cut and lower-cased already.
+            self.model = Tokenizer.from_str(definition)
+            self.model.normalizer = normalizers.Sequence([])
+            self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            vocabulary = self.model.get_vocab()
+            self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_run[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def _encode(self, text: str) -> list[int]:
         """Ids of one text, by the call that leaves out the tokens' places in it."""
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _learn_by_runs(self, words: list[str]) -> None:
+        """Ids of new words of printable ASCII, from the runs that they consist of."""
+        cut = [(w,) if w.isalpha() else tuple(WORDS.findall(w)) for w in map(str.lower, words)]
+        new = list(set().union(*cut) - self.runs.keys())
+        if new:
+            ids = np.array(self.model.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            raw, start = ids.tobytes(), 0
+            for run, end in zip(new, (4 * np.flatnonzero(self.ends_run[ids]) + 4).tolist(), strict=True):
+                self.runs[run] = raw[start:end]
+                start = end
+        for word, runs in zip(words, cut, strict=True):
+            self.ids[word] = self.runs[runs[0]] if len(runs) == 1 else b"".join([self.runs[r] for r in runs])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(self.ids) > CACHED_WORDS:
             self.ids = {}
+        if len(self.runs) > CACHED_WORDS:
+            self.runs = {}
         new = set().union(*split) - self.ids.keys()
-        # One call for all new words: a special token between them, which no other word holds, parts them again.
+        if self.model is not None:
+            self._learn_by_runs([w for w in new if w.isascii() and w.isprintable() and not self.added.search(w)])
+            new -= self.ids.keys()
+        # One call for all other words: a special token between them, which none of them holds, parts them again.
         plain = [w for w in new if self.parting is not None and self.parting[0] not in w]
         if plain:
             text, mark = self.parting

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from assayflow.llm.packing import pack_documents, packed_sequences, plan_sequences, token_pieces
+from assayflow.llm.packing import WordTokenizer, pack_documents, packed_sequences, plan_sequences, token_pieces
 from corpus_pipeline import packed
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -74,3 +74,15 @@ def test_packed_corpus_holds_every_token(spark, small_dir):
     for d in docs.collect():
         assert joined(texts[d.doc_id]) == [*library.encode(d.text or "", add_special_tokens=False).ids, 0]
     assert all(len(joined(parts)) <= 2048 for parts in sequences.values())
+
+
+def test_words_put_together_from_runs_match_the_library():
+    with open(PATH) as file:
+        coder = WordTokenizer(file.read())
+    assert coder.model is not None
+    rng = random.Random(9)
+    signs = [chr(c) for c in range(128)] + ["'s", "'LL", "</w>", "<|endoftext|>", "é", "Σ", "\xa0", "漢", " ", "\n", "word", "Word"]
+    texts = ["", "<|endoftext|>x<|endoftext", *("".join(rng.choices(signs, k=60)) for _ in range(2000))]
+    library = Tokenizer.from_file(PATH)
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
