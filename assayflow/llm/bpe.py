@@ -135,17 +135,17 @@ class Transducer:
 
 
 class TokenText:
-    """Incremental decoder: bytes of the tokens' texts, a blank between tokens, to characters."""
+    """Incremental decoder: ids to their tokens' bytes, a blank between tokens, to characters."""
 
-    def __init__(self) -> None:
-        self.state, self.first = codecs.getincrementaldecoder("utf-8")(), True
+    def __init__(self, texts: dict[str, str]) -> None:
+        self.texts, self.state, self.first = texts, codecs.getincrementaldecoder("utf-8")(), True
 
-    def feed(self, pieces: bytes) -> str:
-        """Text that the next tokens' bytes complete; unfinished characters wait for more."""
-        if not pieces:
+    def feed(self, ids: str) -> str:
+        """Text that the next ids (decimal, joined by blanks) complete; unfinished characters wait for more."""
+        if not ids:
             return ""
-        lead, self.first = b"" if self.first else b" ", False
-        return self.state.decode(lead + pieces)
+        lead, self.first = "" if self.first else " ", False
+        return self.state.decode((lead + " ".join(map(self.texts.__getitem__, ids.split(" ")))).encode())
 
 
 class WordCoder:
@@ -158,37 +158,38 @@ class WordCoder:
         self.whole = [t["content"] for t in parsed["added_tokens"]]
         self.split_whole = regex.compile("(" + "|".join(map(regex.escape, self.whole)) + ")") if self.whole else None
         self.transducer = Transducer(vocabulary, [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parsed["model"]["merges"]])
-        self.words: dict[str, tuple[int, str, str]] = {}
-        self.chunks: dict[str, tuple[int, str, str]] = {"": (0, "", "")}
+        self.texts = {str(i): token for token, i in self.ids.items()}
+        self.words: dict[str, tuple[int, str]] = {}
+        self.chunks: dict[str, tuple[int, str]] = {"": (0, "")}
 
-    def _word(self, word: str) -> tuple[int, str, str]:
+    def _word(self, word: str) -> tuple[int, str]:
         code = self.words.get(word)
         if code is None:
             tokens = list(self.transducer.encode(word.encode().decode("latin-1").translate(SYMBOLS)))
-            code = len(tokens), " ".join(str(self.ids[t]) for t in tokens), " ".join(tokens)
+            code = len(tokens), " ".join(str(self.ids[t]) for t in tokens)
             if len(word) <= 64:
                 self.words[word] = code
         return code
 
-    def _chunk(self, chunk: str) -> tuple[int, str, str]:
-        """Number of tokens, ids and token texts of a text without blanks."""
+    def _chunk(self, chunk: str) -> tuple[int, str]:
+        """Number of tokens and ids of a text without blanks."""
         parts = self.split_whole.split(chunk) if self.split_whole and "<" in chunk else [chunk]
         codes = []
         for part in parts:
             if part in self.whole:
-                codes.append((1, str(self.ids[part]), part))
+                codes.append((1, str(self.ids[part])))
                 continue
             part = unicodedata.normalize("NFC", part)
             # Letters are lowered one by one: a final sigma isn't special.
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
             codes += map(self._word, WORDS.findall(part))
         if not codes:
-            return 0, "", ""
-        numbers, ids, texts = zip(*codes, strict=True)
-        return sum(numbers), " ".join(ids), " ".join(texts)
+            return 0, ""
+        numbers, ids = zip(*codes, strict=True)
+        return sum(numbers), " ".join(ids)
 
-    def encode(self, text: str) -> Iterator[tuple[int, str, str]]:
-        """Codes of the text's slices: number of tokens, decimal ids, and token texts, joined by blanks."""
+    def encode(self, text: str) -> Iterator[tuple[int, str]]:
+        """Codes of the text's slices: number of tokens, and decimal ids joined by blanks."""
         start = 0
         while start < len(text):
             end = start + SLICE_CHARS
@@ -199,7 +200,7 @@ class WordCoder:
                 cut = min(found, default=len(text))
             end = cut if cut >= 0 else len(text)
             if len(self.chunks) > CACHED_WORDS:
-                self.chunks = {"": (0, "", "")}
+                self.chunks = {"": (0, "")}
             if len(self.words) > CACHED_WORDS:
                 self.words = {}
             chunks, codes = self.chunks, []
@@ -212,8 +213,8 @@ class WordCoder:
                 if code[0]:
                     codes.append(code)
             if codes:
-                numbers, ids, texts = zip(*codes, strict=True)
-                yield sum(numbers), " ".join(ids), " ".join(texts)
+                numbers, ids = zip(*codes, strict=True)
+                yield sum(numbers), " ".join(ids)
             start = end + 1
 
 
@@ -223,6 +224,30 @@ def word_coder(definition: str) -> WordCoder:
     return WordCoder(definition)
 
 
+def read_definition(tokenizer: str | None) -> str:
+    """The tokenizer file's content; by default that of TOKENIZER_DIR's word-end tokenizer."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        return file.read()
+
+
+def decode_ids(coded: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Text of each row's token ids, as a table of doc_id and text.
+
+    ``coded`` holds doc_id and ids, an array of whole numbers.  Null or no ids give an empty text;
+    null ids in the array are left out, and one that the tokenizer lacks fails the job.
+    """
+    definition = read_definition(tokenizer)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = word_coder(definition).texts
+        for batch in batches:
+            decoded = [TokenText(texts).feed(ids) for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(decoded, pa.string())], ["doc_id", "text"])
+
+    ids = F.coalesce(F.array_join("ids", " "), F.lit(""))
+    return coded.select(F.col("doc_id").cast("long"), ids.alias("ids")).mapInArrow(decode, "doc_id long, text string")
+
+
 def round_trip_codes(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Encode whole texts and decode the ids; digests of both per row of ``documents`` (doc_id, text).
 
@@ -230,18 +255,17 @@ def round_trip_codes(documents: DataFrame, tokenizer: str | None = None) -> Data
     ids_sha256 (decimal ids joined by blanks) and decoded_sha256.  A null text is empty and has
     no tokens; repeated rows and rows without an id are coded like any others.
     """
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
-        definition = file.read()
+    definition = read_definition(tokenizer)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(definition)
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                total, ids_hash, text_hash, decoder = 0, hashlib.sha256(), hashlib.sha256(), TokenText()
-                for number, ids, texts in coder.encode(text.as_py() or ""):
+                total, ids_hash, text_hash, decoder = 0, hashlib.sha256(), hashlib.sha256(), TokenText(coder.texts)
+                for number, ids in coder.encode(text.as_py() or ""):
                     ids_hash.update((" " * bool(total) + ids).encode())
-                    text_hash.update(decoder.feed(texts.encode()).encode())
+                    text_hash.update(decoder.feed(ids).encode())
                     total += number
                 rows.append((total, ids_hash.hexdigest(), text_hash.hexdigest()))
             columns = zip(*rows, strict=True) if rows else [[]] * 3

@@ -7,7 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from assayflow.llm.bpe import Transducer, coded_documents, round_trip_codes, word_coder
+from assayflow.llm.bpe import Transducer, coded_documents, decode_ids, round_trip_codes, word_coder
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR holds no tokenizer")
@@ -46,6 +46,15 @@ def test_matches_the_library_on_odd_rows(spark, library):
     assert round_trip_codes(table.limit(0), PATH).count() == 0
 
 
+def test_decodes_ids_as_the_library_does(spark, library):
+    texts = ["It's 漢字 👍🏽 <|endoftext|> né", "", "word " * 5000]
+    ids = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    rows = [*enumerate(ids), (None, None), (7, [None, ids[0][0]]), (8, ids[0][:4]), (8, ids[0][:4])]
+    got = decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), PATH).collect()
+    wanted = [(i, library.decode([k for k in x or [] if k is not None], skip_special_tokens=False)) for i, x in rows]
+    assert sorted(map(tuple, got), key=str) == sorted(wanted, key=str)
+
+
 def test_emits_before_the_word_ends():
     with open(PATH) as file:
         transducer: Transducer = word_coder(file.read()).transducer
