@@ -23,9 +23,9 @@ from assayflow.llm.textarrays import LOWER_CODES, TextBlock, mix, range_hash, te
 LONGEST = 4  # words
 SUMMARY_MASS = 1 << 25  # sequences that one summary sees, about
 SPARE = 2  # summaries hold this many times the entries that the guarantee asks for
-TASK_HASHES = 1 << 22  # hashes that a task gathers before it sends them
+TASK_HASHES = 1 << 21  # hashes that a task gathers before it sends them
 FILTER_BITS = 28  # the survivors' filter has 2 to this power bits, whatever the corpus
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 NO_LANGUAGE = "und"
 
 # Spaces and tabs end words; punctuation and line breaks end pieces as well.

@@ -1,13 +1,15 @@
 """Collocations against plain counting, and the summaries' guarantee."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assayflow.llm import collocations
-from assayflow.llm.collocations import Summary, document_collocations, mine_collocations
+from assayflow.llm.collocations import Sequences, Summary, _blocks, document_collocations, mine_collocations
 
 
 def expected(rows, least=30, best=2000):
@@ -65,3 +67,16 @@ def test_frequent_hashes_survive_merging():
     assert summary.lost < least and len(held) <= summary.capacity
     assert all(n - summary.lost <= held.get(h, 0) <= n for h, n in exact.items())
     assert all(h in held for h, n in exact.items() if n >= least)
+
+
+def test_long_texts_are_hashed_in_small_blocks():
+    text = "some words, made up " * 5_000
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 80), pa.array([text] * 80)], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        words = sum(len(Sequences(block, languages).starts) for block, languages in _blocks(batch))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 80 * 20_000
+    assert peak < 100e6, peak
