@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayflow.plans.batch import MERGED_OUTPUT, PASSING_TABLES, SUMMARY_OUTPUT, published_outputs, run_sample_batch_from
 from assayflow.plans.extract import DELIVERIES_TABLE, RawTables, read_raw_tables
 from assayflow.plans.merge import MERGED_CTE_SQL
 from assayflow.plans.summaries import COHORT_SUMMARY_SQL
-from assayflow.session import fresh_work_dir
+from assayflow.session import checkpoint_root, fresh_work_dir
 from assayflow.sources.files import read_table
 from assayflow.sources.paths import remove_own_folder
 
+BITMAP_BITS = 32_768  # of each of Spark's bitmaps
+BITS_PER_SAMPLE, MOST_BITS = 32, 1 << 28  # at most 32 MB; beyond some ten million samples, more rows are shuffled
+
 
 def samples_of(registrations: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """The sample_ids registered to any subject_id of ``withdrawn``."""
     return registrations.join(withdrawn.select("subject_id"), "subject_id", "left_semi").where("sample_id is not null").select("sample_id").distinct()
 
 
-def without_samples(df: DataFrame, samples: DataFrame) -> DataFrame:
-    """All rows but those of ``samples``; rows without a sample_id stay."""
-    return df.join(samples, "sample_id", "left_anti").select(df.columns)
+def _place(bits: int) -> Column:
+    """The bit that stands for a row's sample_id."""
+    return F.pmod(F.xxhash64("sample_id"), F.lit(bits))
+
+
+def sample_bits(samples: DataFrame, bits: int) -> DataFrame:
+    """A set of ``bits`` bits, in bitmaps of BITMAP_BITS, in which those of ``samples`` are set."""
+    place = samples.select(_place(bits).alias("place"))
+    return place.groupBy(F.floor(F.col("place") / BITMAP_BITS).alias("_part")).agg(
+        F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("_bitmap"))
+
+
+def without_samples(df: DataFrame, samples: DataFrame, set_bits: DataFrame, bits: int) -> DataFrame:
+    """All rows but those of ``samples``; rows without a sample_id stay.
+
+    Rows whose bit isn't set in ``set_bits`` (see :func:`sample_bits`) stay where they are; only the others, which are
+    those of ``samples`` and few more, are shuffled to be compared with ``samples`` itself.
+    """
+    place = F.when(F.col("sample_id").isNotNull(), _place(bits))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(F.col("_place") % BITMAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = df.withColumn("_place", place).withColumn("_part", F.floor(F.col("_place") / BITMAP_BITS)).join(
+        F.broadcast(set_bits), "_part", "left")
+    is_set = F.coalesce(F.getbit(byte, F.col("_place") % 8) == 1, F.lit(False))
+    doubtful = marked.where(is_set).select(df.columns)
+    return marked.where(~is_set).select(df.columns).union(doubtful.join(samples, "sample_id", "left_anti").select(df.columns))
 
 
 def erase_subjects(spark: SparkSession, raw: RawTables, deliveries: DataFrame, withdrawn: DataFrame, names: tuple[str, str, str], out_dir: str) -> None:
@@ -30,9 +55,12 @@ def erase_subjects(spark: SparkSession, raw: RawTables, deliveries: DataFrame, w
     ``names`` are the tables that registrations, results and deliveries are written to.  Nothing is read from earlier
     outputs; the owner of the old sources and outputs deletes them once this has returned.
     """
-    samples = samples_of(raw.registrations, withdrawn)
+    checkpoint_root(spark)
+    samples = samples_of(raw.registrations, withdrawn).checkpoint()
+    bits = min(max(BITS_PER_SAMPLE * samples.count(), BITMAP_BITS), MOST_BITS)
+    set_bits = sample_bits(samples, bits).checkpoint()
     for name, df in zip(names, (raw.registrations, raw.results, deliveries), strict=True):
-        without_samples(df, samples).write.parquet(f"{out_dir}/{name}.parquet")
+        without_samples(df, samples, set_bits, bits).write.parquet(f"{out_dir}/{name}.parquet")
     left = [read_table(spark, out_dir, name) for name in names[:2]]
     run_sample_batch_from(spark, RawTables(raw.projects, *left), f"{out_dir}/batch")
 
