@@ -42,6 +42,14 @@ def byte_symbols() -> list[str]:
 SYMBOLS = str.maketrans(dict(enumerate(byte_symbols())))
 
 
+def lower_case(text: str) -> str:
+    """Composed characters, lower-cased one by one: a final sigma isn't special."""
+    if text.isascii():
+        return text.lower()
+    text = unicodedata.normalize("NFC", text)
+    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+
+
 class Transducer:
     """Encodes words by a merge list; pair checks and the tokens that end short prefixes are kept between words."""
 
@@ -179,10 +187,7 @@ class WordCoder:
             if part in self.whole:
                 codes.append((1, str(self.ids[part])))
                 continue
-            part = unicodedata.normalize("NFC", part)
-            # Letters are lowered one by one: a final sigma isn't special.
-            part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
-            codes += map(self._word, WORDS.findall(part))
+            codes += map(self._word, WORDS.findall(lower_case(part)))
         if not codes:
             return 0, ""
         numbers, ids = zip(*codes, strict=True)

@@ -22,20 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from assayflow.llm.bpe import WORD_END, WORDS
+from assayflow.llm.bpe import SYMBOLS, WORD_END, WORDS, lower_case
 from assayflow.llm.common import number_within, read_table, settled
+from assayflow.llm.textarrays import TextBlock, text_blocks
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 CACHED_WORDS = 400_000
-PROBE = "It's WE'LL x2y34 <b>end</b>... a_b"  # text that other ways of cutting and casing words would change
+PROBE = "It's WE'LL x2y34 <b>end</b>... a_b É e\u0301 ΣΑΣ"  # text that other ways of cutting and casing words would change
+# Latin, Greek, Cyrillic, punctuation, kana, common ideographs and Hangul: all Unicode versions treat these characters alike.
+PLAIN = r"\x00-\u052f\u1e00-\u2064\u3041-\u3096\u30a0-\u30ff\u4e00-\u9fcc\uac00-\ud7a3"
+RUNS = regex.compile(f"{WORDS.pattern}| ")  # runs, and the blanks between words
+NO_ID = 0xFFFFFFFF
+BLOCK_BYTES = 1 << 22
 
 
 class WordTokenizer:
-    """Ids of whole texts from cached ids of their words, for tokenizers that never join words across blanks.
+    """Ids of whole texts from those of their different words, for tokenizers that never join words across blanks.
 
-    A tokenizer that lower-cases and ends its words by WORD_END is faster still: its new words are
-    first cut into runs of letters, digits and signs, most of which are known from other words.
+    For a tokenizer that lower-cases and ends its words by WORD_END, words are first cut into runs
+    of letters, digits and signs, most of which are known from other words.
     """
 
     def __init__(self, definition: str):
@@ -45,12 +51,11 @@ class WordTokenizer:
         added = self.tokenizer.get_added_tokens_decoder()
         special = [(t.content, i) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)]
         self.parting = special[-1] if special else None
-        self.added = regex.compile("|".join(regex.escape(t.content) for t in added.values()) or "(?!)")
-        self.ids: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        self.added = [t.content for t in added.values()]
+        self.foreign = regex.compile(f"[^{PLAIN}]")
+        self.ids: dict[str, bytes] = {}  # of runs, and of words that aren't cut
         self.model = None
-        ends_words = json.loads(definition)["model"].get("end_of_word_suffix") == WORD_END
-        if ends_words and self._encode(PROBE) == self._encode(" ".join(WORDS.findall(PROBE.lower()))):
+        if json.loads(definition)["model"].get("end_of_word_suffix") == WORD_END:
             # The same ids without normalizing and cutting, for runs that are cut and lower-cased already.
             self.model = Tokenizer.from_str(definition)
             self.model.normalizer = normalizers.Sequence([])
@@ -58,47 +63,80 @@ class WordTokenizer:
             vocabulary = self.model.get_vocab()
             self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_run[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+            if self._encode(PROBE) != self._encode_runs(WORDS.findall(lower_case(PROBE))).tolist():
+                self.model = None
 
     def _encode(self, text: str) -> list[int]:
         """Ids of one text, by the call that leaves out the tokens' places in it."""
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn_by_runs(self, words: list[str]) -> None:
-        """Ids of new words of printable ASCII, from the runs that they consist of."""
-        cut = [(w,) if w.isalpha() else tuple(WORDS.findall(w)) for w in map(str.lower, words)]
-        new = list(set().union(*cut) - self.runs.keys())
-        if new:
-            ids = np.array(self.model.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
-            raw, start = ids.tobytes(), 0
-            for run, end in zip(new, (4 * np.flatnonzero(self.ends_run[ids]) + 4).tolist(), strict=True):
-                self.runs[run] = raw[start:end]
-                start = end
-        for word, runs in zip(words, cut, strict=True):
-            self.ids[word] = self.runs[runs[0]] if len(runs) == 1 else b"".join([self.runs[r] for r in runs])
+    def _encode_runs(self, runs: list[str]) -> np.ndarray:
+        """Ids of all runs, one after the other."""
+        symbols = [r if r.isascii() and r.isprintable() else r.encode().decode("latin-1").translate(SYMBOLS) for r in runs]
+        return np.array(self.model.encode_batch_fast([" ".join(symbols)], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        if len(self.ids) > CACHED_WORDS:
-            self.ids = {}
-        if len(self.runs) > CACHED_WORDS:
-            self.runs = {}
-        new = set().union(*split) - self.ids.keys()
-        if self.model is not None:
-            self._learn_by_runs([w for w in new if w.isascii() and w.isprintable() and not self.added.search(w)])
-            new -= self.ids.keys()
-        # One call for all other words: a special token between them, which none of them holds, parts them again.
+    def _keep(self, parts: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Keep the ids of new runs or words, given where each one's end."""
+        raw, bounds = ids.tobytes(), (4 * ends).tolist()
+        self.ids.update(zip(parts, [raw[a:b] for a, b in zip([0, *bounds], bounds, strict=False)], strict=True))
+
+    def _learn_words(self, new: list[str]) -> None:
+        """Ids of new words that aren't cut into runs."""
+        # One call for nearly all: a special token after each, which none of them holds, parts them again.
         plain = [w for w in new if self.parting is not None and self.parting[0] not in w]
         if plain:
             text, mark = self.parting
-            ids = np.array(self._encode(text.join(plain)), "<u4")
-            ends = [*np.flatnonzero(ids == mark).tolist(), len(ids)]
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends, strict=True):
-                self.ids[word] = raw[4 * start : 4 * end]
-                start = end + 1
-        for word in new - self.ids.keys():
+            ids = np.array(self._encode(text.join([*plain, ""])), "<u4")
+            ends = np.flatnonzero(ids == mark)
+            self._keep(plain, ids[ids != mark], ends - np.arange(len(ends)))
+        for word in set(new).difference(plain):
             self.ids[word] = np.array(self._encode(word), "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
+
+    def _encode_words(self, text: str) -> np.ndarray:
+        """Ids of different words that a blank each ends, with NO_ID after those of each word."""
+        uncut: list[str] = []
+        unlike = lambda t: self.model is None or any(a in t for a in self.added) or self.foreign.search(t) is not None
+        if unlike(text):
+            parts = []
+            for word in text[:-1].split(" "):
+                if unlike(word):
+                    uncut.append(word)
+                    parts.append(word)
+                else:
+                    parts += RUNS.findall(lower_case(word))
+                parts.append(" ")
+        else:
+            parts = RUNS.findall(lower_case(text))
+        if len(self.ids) > CACHED_WORDS:
+            # Those that these texts hold, too, are the likeliest to come again.
+            self.ids = {p: self.ids[p] for p in set(parts) if p in self.ids}
+        self.ids[" "] = np.array([NO_ID], "<u4").tobytes()
+        if new := [w for w in uncut if w not in self.ids]:
+            self._learn_words(new)
+        if new := list(set(parts).difference(self.ids)):
+            ids = self._encode_runs(new)
+            self._keep(new, ids, np.flatnonzero(self.ends_run[ids]) + 1)
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), "<u4")
+
+    def encode_block(self, block: TextBlock) -> list[np.ndarray]:
+        """Ids of each text of a block."""
+        data = np.insert(block.data, block.offsets[1:], 32)  # a blank ends every text, and so every word
+        data[(data == 9) | (data == 10)] = 32
+        ends = np.flatnonzero(data == 32) + 1
+        words = pa.StringArray.from_buffers(len(ends), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        (different,) = text_blocks(words.dictionary, len(data))
+        ids = self._encode_words(different.data.tobytes().decode())
+        stops = np.flatnonzero(ids == NO_ID)
+        starts = np.append(0, stops[:-1] + 1)
+        word = words.indices.to_numpy()
+        length = (stops - starts)[word]
+        after = np.cumsum(length)  # ids up to each word's end
+        whole = ids[np.arange(after[-1]) + np.repeat(starts[word] - after + length, length)]
+        last = np.searchsorted(ends, block.offsets[1:] + np.arange(1, len(block) + 1))
+        return np.split(whole, after[last[:-1]])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [ids for block in text_blocks(pa.array(texts, pa.string()), BLOCK_BYTES) for ids in self.encode_block(block)]
 
 
 @lru_cache(maxsize=1)
@@ -165,10 +203,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()]), strict=True):
+                for doc_id, ids in zip(batch.column(0).slice(block.first_row, len(block)).to_pylist(), encoder.encode_block(block), strict=True):
                     ids = np.append(ids, np.uint32(END_ID))
                     for k, start in enumerate(range(0, len(ids), size)):
                         piece = ids[start : start + size]

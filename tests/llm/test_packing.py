@@ -86,3 +86,22 @@ def test_words_put_together_from_runs_match_the_library():
     library = Tokenizer.from_file(PATH)
     for text, ids in zip(texts, coder.encode(texts), strict=True):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_every_script_matches_the_library():
+    with open(PATH) as file:
+        coder = WordTokenizer(file.read())
+    texts = [f"B{chr(c)}1{chr(c)}! {chr(c)}́x" for c in range(1, 0x30000, 5) if not 0xD800 <= c < 0xE000]
+    library = Tokenizer.from_file(PATH).encode_batch_fast(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in coder.encode(texts)] == [coded.ids for coded in library]
+
+
+def test_accented_words_are_put_together_from_runs_too(monkeypatch):
+    with open(PATH) as file:
+        coder = WordTokenizer(file.read())
+    given, encode_runs = [], coder._encode_runs
+    monkeypatch.setattr(coder, "_encode", lambda text: pytest.fail(f"{text!r} was normalized and cut by the library"))
+    monkeypatch.setattr(coder, "_encode_runs", lambda runs: given.extend(runs) or encode_runs(runs))
+    coder.encode(["Été, été! ÉTÉ\nÜber", "über: été?"])
+    coder.encode(["Été über"])
+    assert sorted(given) == sorted([",", "!", ":", "?", "été", "über"])
