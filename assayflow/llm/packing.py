@@ -34,7 +34,6 @@ PROBE = "It's WE'LL x2y34 <b>end</b>... a_b É e\u0301 ΣΑΣ"  # text that othe
 PLAIN = r"\x00-\u052f\u1e00-\u2064\u3041-\u3096\u30a0-\u30ff\u4e00-\u9fcc\uac00-\ud7a3"
 RUNS = regex.compile(f"{WORDS.pattern}| ")  # runs, and the blanks between words
 NO_ID = 0xFFFFFFFF
-BLOCK_BYTES = 1 << 22
 
 
 class WordTokenizer:
@@ -136,7 +135,7 @@ class WordTokenizer:
         return np.split(whole, after[last[:-1]])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [ids for block in text_blocks(pa.array(texts, pa.string()), BLOCK_BYTES) for ids in self.encode_block(block)]
+        return [ids for block in text_blocks(pa.array(texts, pa.string())) for ids in self.encode_block(block)]
 
 
 @lru_cache(maxsize=1)
@@ -203,7 +202,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(definition)
         for batch in batches:
-            for block in text_blocks(batch.column(1), BLOCK_BYTES):
+            for block in text_blocks(batch.column(1)):
                 rows = []
                 for doc_id, ids in zip(batch.column(0).slice(block.first_row, len(block)).to_pylist(), encoder.encode_block(block), strict=True):
                     ids = np.append(ids, np.uint32(END_ID))
